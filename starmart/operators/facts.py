@@ -83,13 +83,14 @@ def unresolved_lines(looked_up: DataFrame, keys=("CustomerKey", "ProductKey")) -
 
 def fact_invoice(silver: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                  date_match: str = "date", unknown: dt.date = UNKNOWN_DATE, check: bool = True,
-                 unknown_key: int | None = None) -> DataFrame:
+                 unknown_key: int | None = None, carry=()) -> DataFrame:
     """The invoice fact: one row per silver line with its three surrogate keys,
     quantity, price and line total.
 
     Before any lookup each dimension's join key must be unique; after it,
     every customer and product must resolve. Both are checked on keys alone
-    (distinct ids against the dimension), not on the joined fact.
+    (distinct ids against the dimension), not on the joined fact. ``carry``
+    names silver columns to keep after the fact's own (such as ``load_date``).
     """
     products = unique_products(dim_product)
     if check:
@@ -106,7 +107,7 @@ def fact_invoice(silver: DataFrame, dim_date: DataFrame, dim_customer: DataFrame
     return fact.select(
         "line_id", "DateKey", "CustomerKey", "ProductKey",
         F.col("quantity").alias("Quantity"), F.col("price").alias("Price"),
-        line_total("quantity", "price").alias("LineTotal"),
+        line_total("quantity", "price").alias("LineTotal"), *carry,
     )
 
 

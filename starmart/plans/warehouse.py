@@ -56,13 +56,23 @@ class Warehouse:
     @property
     def fact(self) -> DataFrame:
         if "fact" not in self._dims:
-            self._dims["fact"] = facts.fact_invoice(
-                self.silver, self.dim_date, self.dim_customer, self.dim_product,
-                date_match=self.date_match, unknown=self.unknown,
-                unknown_key=dimensions.unknown_key(self.start, self.end, self.unknown),
-            )
+            self._dims["fact"] = self.fact_with()
         return self._dims["fact"]
 
+    def fact_with(self, carry=()) -> DataFrame:
+        """The fact, keeping the named silver columns after its own."""
+        return facts.fact_invoice(
+            self.silver, self.dim_date, self.dim_customer, self.dim_product,
+            date_match=self.date_match, unknown=self.unknown,
+            unknown_key=dimensions.unknown_key(self.start, self.end, self.unknown), carry=carry,
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The four gold tables by stored name; building them runs every
+        uniqueness and integrity check."""
+        return {"Dim_Date": self.dim_date, "Dim_Customer": self.dim_customer,
+                "Dim_Product": self.dim_product, "Fact_Invoice": self.fact}
+
 
 def silver_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Typed silver lines of every load date."""
