@@ -67,27 +67,36 @@ def running_sums(df: DataFrame, by, order, values, block: Column, inclusive=True
 
 
 def neighbour_values(df: DataFrame, by, order, values, block: Column, direction="previous",
-                     prefix=None) -> DataFrame:
+                     prefix=None, among: Column | None = None) -> DataFrame:
     """Add the ``values`` of the previous (or next) row of the same group in
     ``order`` as ``<prefix><value>``, plus ``<prefix>exists``.
 
-    Rows are compared by the struct of ``order`` columns, which must identify a
-    row within its group.
+    With ``among``, only rows where that condition holds count as neighbours
+    (for example "the latest earlier purchase"). Rows are compared by the
+    struct of ``order`` columns, which must identify a row within its group.
     """
     by, order, values = list(by), list(order), list(values)
     prefix = prefix if prefix is not None else f"{direction}_"
     previous = direction == "previous"
-    df = df.withColumn(_BLOCK, block)
-    sort = [F.col(c).asc() if previous else F.col(c).desc() for c in order]
-    w = Window.partitionBy(*by, _BLOCK).orderBy(*sort)
+    eligible = among if among is not None else F.lit(True)
+    df = df.withColumn(_BLOCK, block).withColumn("_eligible", eligible)
     payload = F.struct(F.lit(True).alias("exists"), *[F.col(v).alias(v) for v in values])
-    within = df.withColumn("_nb", F.lag(payload, 1).over(w))
-    key = F.struct(*[F.col(c) for c in order])
+    candidate = F.when(F.col("_eligible"), payload)
+    w = Window.partitionBy(*by, _BLOCK).orderBy(*order)
+    if previous:
+        near = F.last(candidate, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        near = F.first(candidate, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    within = df.withColumn("_nb", near)
+    key = F.when(F.col("_eligible"), F.struct(*[F.col(c) for c in order]))
     pick = F.max_by if previous else F.min_by
     edge = df.groupBy(*by, _BLOCK).agg(pick(payload, key).alias("_edge"))
-    block_sort = F.col(_BLOCK).asc() if previous else F.col(_BLOCK).desc()
-    wb = Window.partitionBy(*by).orderBy(block_sort)
-    carries = edge.select(*by, _BLOCK, F.lag("_edge", 1).over(wb).alias("_carry"))
+    wb = Window.partitionBy(*by).orderBy(_BLOCK)
+    if previous:
+        carry = F.last("_edge", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    else:
+        carry = F.first("_edge", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))
+    carries = edge.select(*by, _BLOCK, carry.alias("_carry"))
     out = _join_block_summary(within, carries, by, ["_carry"])
     chosen = F.when(F.col("_nb").isNotNull(), F.col("_nb")).otherwise(F.col("_carry"))
     out = out.withColumn("_chosen", chosen)
@@ -95,7 +104,7 @@ def neighbour_values(df: DataFrame, by, order, values, block: Column, direction=
         f"{prefix}exists": F.coalesce(F.col("_chosen.exists"), F.lit(False)),
         **{f"{prefix}{v}": F.col(f"_chosen.{v}") for v in values},
     })
-    return out.drop(_BLOCK, "_nb", "_carry", "_chosen")
+    return out.drop(_BLOCK, "_nb", "_carry", "_chosen", "_eligible")
 
 
 def dense_keys(df: DataFrame, order, name: str, partitions: int | None = None) -> DataFrame:

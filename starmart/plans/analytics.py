@@ -82,3 +82,15 @@ def basket_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Product sets on at least 2% of invoices."""
     return analytics.frequent_itemsets(_silver(spark, folder))
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four behaviour segments of named customers from their RFM scores."""
+    from starmart.operators.segments import kmeans_segments, rfm_features
+    return kmeans_segments(rfm_features(analytics.customer_rfm(_silver(spark, folder))))
+
+
+def cancellation_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cancellation line with the earlier purchase line it reverses."""
+    from starmart.operators.segments import cancellation_matches
+    return cancellation_matches(typed_groups(dedup_groups(staged_lines(invoice_lines(spark, folder)))))
