@@ -1,20 +1,23 @@
 """Vectorised parsers for the text fields of invoice lines.
 
-Both parsers are plain Spark expressions (regular expressions, ``split`` and
-``try_*`` builtins), so they stay inside whole-stage code generation and never
-depend on the session time zone or today's date.
+Both parsers are single built-in Spark expressions (regular expressions and
+``try_cast``), so they stay inside whole-stage code generation, never depend
+on the session time zone or today's date, and stay small when the optimizer
+copies them into pushed-down filters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accepted sale-time layouts: month/day/year with one- or two-digit month, day
-# and hour, two-digit minutes and optional seconds; or ISO year-month-day with
-# seconds. A slash date whose first field exceeds 12 is read day-first.
-SLASH_TIMESTAMP = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$"
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Accepted sale-time layouts. Slash dates have one- or two-digit month, day
+# and hour, a four-digit year, two-digit minutes and optional seconds; they
+# are month-first when the first field is 1..12 and day-first otherwise. ISO
+# dates are year-month-day with two-digit fields and seconds.
+MONTH_FIRST = r"^(0?[1-9]|1[0-2])/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
+DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
+ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 # A number: optional sign, digits with an optional point and fraction (or a
 # point and fraction alone), then an optional exponent.
@@ -26,31 +29,31 @@ def _as_column(c) -> Column:
 
 
 def parse_invoice_timestamp(c) -> Column:
-    """Text to ``timestamp_ntz``; anything outside the accepted layouts, or an
-    impossible calendar value, gives null."""
+    """Sale-time text to ``timestamp_ntz``. Slash dates are rewritten to
+    year-month-day order and cast; the cast rejects impossible calendar values
+    (February 30, hour 24, second 60), and any other text gives null."""
     t = F.trim(_as_column(c))
-    parts = F.split(t, r"[/: \-]")
-
-    def part(i):
-        return F.get(parts, i).try_cast("int")
-
-    slash = t.rlike(SLASH_TIMESTAMP)
-    iso = t.rlike(ISO_TIMESTAMP)
-    first, second_field = part(0), part(1)
-    month_first = first <= 12
-    year = F.when(slash, part(2)).when(iso, part(0))
-    month = F.when(slash, F.when(month_first, first).otherwise(second_field)).when(iso, part(1))
-    day = F.when(slash, F.when(month_first, second_field).otherwise(first)).when(iso, part(2))
-    hour = part(3)
-    minute = part(4)
-    seconds = F.when(slash, F.coalesce(part(5), F.lit(0))).when(iso, part(5))
-    valid = (slash | iso) & (seconds < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    iso_text = (
+        F.when(t.rlike(MONTH_FIRST), F.regexp_replace(t, MONTH_FIRST, "$3-$1-$2 $4:$5$6"))
+        .when(t.rlike(DAY_FIRST), F.regexp_replace(t, DAY_FIRST, "$3-$2-$1 $4:$5$6"))
+        .when(t.rlike(ISO), t)
+    )
+    return iso_text.try_cast("timestamp_ntz")
 
 
 def coerce_number(c) -> Column:
-    """Text to double; unparsable, missing and non-finite values give null."""
+    """Measure text to double; unparsable, missing, NaN and infinite give null
+    (``NaN`` compares above every number, so one bound check drops both)."""
     t = F.trim(_as_column(c))
     value = F.when(t.rlike(NUMBER), t.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def with_parsed_timestamp(df: DataFrame, source: str = "invoice_date", target: str | None = None) -> DataFrame:
+    """Add (or replace) ``target`` with ``source`` parsed to a timestamp."""
+    return df.withColumn(target or source, parse_invoice_timestamp(source))
+
+
+def with_numbers(df: DataFrame, columns) -> DataFrame:
+    """Replace each text column by its value as a finite double, else null."""
+    return df.withColumns({c: coerce_number(c) for c in columns})

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import coerce_number, parse_invoice_timestamp
+from starmart.functions.parsing import with_numbers, with_parsed_timestamp
 from starmart.functions.text import SOURCE_COLUMNS, null_na_tokens
 
 ORDER = "line_id"
@@ -31,7 +31,7 @@ MEASURES = ("quantity", "price")
 
 def parse_dates(df: DataFrame, column: str = "invoice_date") -> DataFrame:
     """Replace the sale-time text by its parsed ``timestamp_ntz`` (null on failure)."""
-    return df.withColumn(column, parse_invoice_timestamp(column))
+    return with_parsed_timestamp(df, column)
 
 
 def drop_bad_timestamps(df: DataFrame, column: str = "invoice_date") -> DataFrame:
@@ -67,7 +67,7 @@ def keep_first(df: DataFrame, keys, order: str = ORDER) -> DataFrame:
 
 def coerce_measures(df: DataFrame, columns=MEASURES) -> DataFrame:
     """Convert measure texts to doubles; unparsable or non-finite give null."""
-    return df.withColumns({c: coerce_number(c) for c in columns})
+    return with_numbers(df, columns)
 
 
 def positive_measures(columns=MEASURES) -> Column:

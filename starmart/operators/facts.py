@@ -112,6 +112,12 @@ def fact_invoice(silver: DataFrame, dim_date: DataFrame, dim_customer: DataFrame
 
 
 def _check_keys_resolve(silver: DataFrame, dim_customer: DataFrame, products: DataFrame) -> None:
+    enforce(orphan_keys(silver, dim_customer, products), "fact lines have unresolved keys")
+
+
+def orphan_keys(silver: DataFrame, dim_customer: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct customer ids and stock codes of silver lines that no dimension
+    member matches (null matching the null member)."""
     customers = silver.select(F.col("customer_id").alias("k")).distinct()
     orphan_customers = customers.join(
         dim_customer, customers["k"].eqNullSafe(dim_customer["CustomerID"]), "left_anti"
@@ -120,4 +126,4 @@ def _check_keys_resolve(silver: DataFrame, dim_customer: DataFrame, products: Da
     orphan_products = codes.join(
         products, codes["k"].eqNullSafe(products["ProductID"]), "left_anti"
     ).select(F.lit("ProductKey").alias("missing_key"), F.col("k").alias("value"))
-    enforce(orphan_customers.unionByName(orphan_products), "fact lines have unresolved keys")
+    return orphan_customers.unionByName(orphan_products)

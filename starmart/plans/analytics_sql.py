@@ -38,16 +38,21 @@ FROM daily"""
 TOP_PRODUCTS_PER_COUNTRY_SQL = f"""WITH {SILVER_CTES},
 per_code AS (SELECT country, stock_code, sum(CAST(quantity AS DECIMAL(18,4)))::DOUBLE AS units
              FROM silver WHERE country IS NOT NULL GROUP BY ALL)
-SELECT country, (row_number() OVER (PARTITION BY country ORDER BY units DESC, stock_code))::INT AS rank, stock_code, units
+SELECT country, (row_number() OVER (PARTITION BY country ORDER BY units DESC, stock_code NULLS FIRST))::INT AS rank, stock_code, units
 FROM per_code QUALIFY rank <= 3"""
 
 RETURNS_BY_PRODUCT_SQL = f"""WITH {SILVER_CTES},
-returns AS (SELECT stock_code, sum(abs(CAST(quantity AS DECIMAL(18,4)))) AS r, count(*) AS n FROM typed
-            WHERE starts_with(invoice, 'C') AND quantity < 0 AND price > 0 GROUP BY 1),
-sold AS (SELECT stock_code, sum(CAST(quantity AS DECIMAL(18,4))) AS s FROM silver GROUP BY 1)
+flagged AS (SELECT stock_code, quantity,
+                   coalesce(quantity > 0 AND price > 0, false) AS sold,
+                   coalesce(starts_with(invoice, 'C') AND quantity < 0 AND price > 0, false) AS returned
+            FROM typed),
+per_code AS (SELECT stock_code, count(*) FILTER (WHERE sold) AS n_sold, count(*) FILTER (WHERE returned) AS n_ret,
+                    sum(CAST(quantity AS DECIMAL(18,4))) FILTER (WHERE sold) AS s,
+                    sum(abs(CAST(quantity AS DECIMAL(18,4)))) FILTER (WHERE returned) AS r
+             FROM flagged GROUP BY stock_code)
 SELECT stock_code, coalesce(s::DOUBLE, 0) AS sold_units, coalesce(r::DOUBLE, 0) AS returned_units,
        CASE WHEN coalesce(s, 0) <> 0 THEN coalesce(r::DOUBLE, 0) / s::DOUBLE END AS return_rate
-FROM sold FULL OUTER JOIN returns USING (stock_code)"""
+FROM per_code WHERE n_sold > 0 OR n_ret > 0"""
 
 PRODUCT_ATTRIBUTE_DRIFT_SQL = f"""WITH {SILVER_CTES}
 SELECT stock_code, count(DISTINCT description) AS descriptions, count(DISTINCT price) AS prices,

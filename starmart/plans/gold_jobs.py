@@ -106,16 +106,20 @@ def replace_fact_day(fact: DataFrame, path: str, day: dt.date) -> None:
 
 
 def merge_customers(spark: SparkSession, path: str, silver: DataFrame) -> int:
-    """Append the customers of ``silver`` not yet in the stored dimension, with
-    the next keys in order of their first line; existing members keep key and
-    attributes. Returns the number of members added (0 on a rerun)."""
+    """Append the customers of ``silver`` (one or more new load dates) not yet
+    in the stored dimension. New members take the next keys in order of their
+    first load date, then first line, with that line's country; existing
+    members keep key and attributes, so merging several days at once equals
+    merging them one by one in date order. Returns the number of members
+    added (0 when the days were already merged)."""
     stored = spark.read.parquet(path)
-    members = dimensions.first_seen_members(silver, "customer_id", {"Country": "country"})
+    members = silver.groupBy("customer_id").agg(
+        F.min("load_date").alias("first_day"), F.min("line_id").alias("first_seen"),
+        F.min_by("country", F.col("line_id")).alias("Country"),
+    )
     new = members.join(stored, members["customer_id"].eqNullSafe(stored["CustomerID"]), "left_anti")
-    if not new.limit(1).collect():
-        return 0
     top = stored.agg(F.max("CustomerKey")).first()[0] or 0
-    keyed = dense_keys(new, ["first_seen"], "_k")
+    keyed = dense_keys(new, ["first_day", "first_seen"], "_k")
     added = keyed.select(
         (F.col("_k") + F.lit(top)).cast("int").alias("CustomerKey"), F.col("customer_id").alias("CustomerID"),
         F.lit(None).cast("string").alias("CustomerName"), "Country",
@@ -125,17 +129,17 @@ def merge_customers(spark: SparkSession, path: str, silver: DataFrame) -> int:
 
 
 def dimension_upsert(spark: SparkSession, folder: str, base: str | None = None,
-                     split: dt.date = SPLIT_DATE) -> DataFrame:
+                     split: dt.date = SPLIT_DATE, dates_per_merge: int = 31) -> DataFrame:
     """Customer dimension built from days before ``split``, then merged with
-    each later load date in ascending order."""
+    the later load dates in ascending order, ``dates_per_merge`` at a time."""
     base = base or scratch_path(spark, "gold")
     path = f"{base}/Dim_Customer_incremental"
     silver = silver_invoices(invoice_lines(spark, folder)).persist()
     dimensions.dim_customer(silver.where(F.col("load_date") < F.lit(split))).write.mode("overwrite").parquet(path)
     later = silver.where(F.col("load_date") >= F.lit(split))
     days = sorted(r["load_date"] for r in later.select("load_date").distinct().collect())
-    for day in days:
-        merge_customers(spark, path, later.where(F.col("load_date") == F.lit(day)))
+    for i in range(0, len(days), dates_per_merge):
+        merge_customers(spark, path, later.where(F.col("load_date").isin(days[i:i + dates_per_merge])))
     return spark.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import date_parts as parts
-from starmart.functions.parsing import coerce_number, parse_invoice_timestamp
+from starmart.functions.parsing import with_numbers, with_parsed_timestamp
 from starmart.functions.text import SOURCE_COLUMNS, null_if_na
 from starmart.operators import cleaning, dimensions, quality
 from starmart.session import scratch_path
@@ -21,13 +21,13 @@ LINE_COLUMNS = ("line_id", "load_date", *SOURCE_COLUMNS)
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's sale-time text and its parsed timestamp."""
     lines = invoice_lines(spark, folder)
-    return lines.select("line_id", "invoice_date", parse_invoice_timestamp("invoice_date").alias("parsed"))
+    return with_parsed_timestamp(lines.select("line_id", "invoice_date"), "invoice_date", "parsed")
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's quantity and price as doubles."""
     lines = invoice_lines(spark, folder)
-    return lines.select("line_id", coerce_number("quantity").alias("quantity"), coerce_number("price").alias("price"))
+    return with_numbers(lines.select("line_id", "quantity", "price"), ["quantity", "price"])
 
 
 def drop_bad_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,8 @@ def project_rename(spark: SparkSession, folder: str) -> DataFrame:
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Year, month and day of each line's parsed sale time."""
     lines = invoice_lines(spark, folder)
-    return lines.select("line_id", *[c.alias(n) for n, c in parts(parse_invoice_timestamp("invoice_date")).items()])
+    parsed = with_parsed_timestamp(lines.select("line_id", "invoice_date"), "invoice_date", "parsed")
+    return parsed.select("line_id", *[c.alias(n) for n, c in parts("parsed").items()])
 
 
 def surrogate_key_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +100,8 @@ def surrogate_key_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: lines, late lines, lines dated after their batch, largest lag."""
-    lines = invoice_lines(spark, folder)
-    lag = F.datediff(F.col("load_date"), F.to_date(parse_invoice_timestamp("invoice_date")))
+    lines = with_parsed_timestamp(invoice_lines(spark, folder).select("load_date", "invoice_date"), "invoice_date")
+    lag = F.datediff(F.col("load_date"), F.to_date("invoice_date"))
     return lines.withColumn("lag", lag).groupBy("load_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("lag") > 1).alias("late_lines"),

@@ -93,14 +93,11 @@ UNION ALL SELECT 'product', 'ProductID', (SELECT count(*) FROM (SELECT ProductID
 
 CHECK_REFERENTIAL_INTEGRITY_SQL = f"""WITH {SILVER_CTES},
 old_customers AS (SELECT DISTINCT customer_id FROM silver WHERE load_date < DATE '2011-01-01'),
-old_products AS (SELECT DISTINCT stock_code FROM silver WHERE load_date < DATE '2011-01-01')
-SELECT s.line_id,
-       CASE WHEN c.customer_id IS NULL AND NOT EXISTS (
-                 SELECT 1 FROM old_customers o WHERE o.customer_id IS NOT DISTINCT FROM s.customer_id)
-            THEN 'CustomerKey' ELSE 'ProductKey' END AS missing_key
-FROM silver s
-LEFT JOIN old_customers c ON c.customer_id = s.customer_id
-LEFT JOIN old_products p ON p.stock_code = s.stock_code
-WHERE s.load_date >= DATE '2011-01-01'
-  AND (p.stock_code IS NULL
-       OR NOT EXISTS (SELECT 1 FROM old_customers o WHERE o.customer_id IS NOT DISTINCT FROM s.customer_id))"""
+old_products AS (SELECT DISTINCT stock_code FROM silver WHERE load_date < DATE '2011-01-01'),
+flags AS (
+  SELECT s.line_id,
+         EXISTS (SELECT 1 FROM old_customers o WHERE o.customer_id IS NOT DISTINCT FROM s.customer_id) AS has_customer,
+         EXISTS (SELECT 1 FROM old_products o WHERE o.stock_code IS NOT DISTINCT FROM s.stock_code) AS has_product
+  FROM silver s WHERE s.load_date >= DATE '2011-01-01')
+SELECT line_id, CASE WHEN NOT has_customer THEN 'CustomerKey' ELSE 'ProductKey' END AS missing_key
+FROM flags WHERE NOT has_customer OR NOT has_product"""

@@ -19,7 +19,8 @@ class Warehouse:
     The frames are built lazily and once per instance, so a job that needs the
     fact and its dimensions plans the dimensions a single time. Silver is
     persisted because the dimension builds, the key checks and the fact all
-    read it; a lost block is recomputed from its deterministic lineage.
+    read it; a lost block is recomputed from its deterministic lineage. The
+    dimensions (one row per member) are persisted for the same reason.
     """
 
     def __init__(self, silver: DataFrame, date_match: str = "date",
@@ -30,6 +31,7 @@ class Warehouse:
         self.date_match = date_match
         self.start, self.end, self.unknown = start, end, unknown
         self._dims = {}
+        self._checked = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Warehouse":
@@ -44,15 +46,34 @@ class Warehouse:
     @property
     def dim_customer(self) -> DataFrame:
         if "customer" not in self._dims:
-            self._dims["customer"] = dimensions.dim_customer(self.silver)
+            self._dims["customer"] = dimensions.dim_customer(self.silver, check=False).persist()
         return self._dims["customer"]
 
     @property
     def dim_product(self) -> DataFrame:
         if "product" not in self._dims:
-            self._dims["product"] = dimensions.dim_product(self.silver)
+            self._dims["product"] = dimensions.dim_product(self.silver, check=False).persist()
         return self._dims["product"]
 
+    def check(self) -> None:
+        """Run every load check in one job: surrogate and natural keys of each
+        dimension are unique (so every lookup is many-to-one), and every
+        customer and product of silver has a dimension member."""
+        if self._checked:
+            return
+        repeated = (
+            quality.repeated_values(self.dim_date, "Dim_Date", ["DateKey", "InvoiceDate"])
+            .unionByName(quality.repeated_values(self.dim_customer, "Dim_Customer", ["CustomerKey", "CustomerID"]))
+            .unionByName(quality.repeated_values(self.dim_product, "Dim_Product", ["ProductKey", "ProductID"]))
+            .where(F.col("repeated_values") > 0)
+            .select(F.concat_ws(".", "table_name", "column_name").alias("problem"),
+                    F.col("repeated_values").cast("string").alias("value"))
+        )
+        orphans = facts.orphan_keys(self.silver, self.dim_customer, self.dim_product).select(
+            F.concat(F.lit("unresolved "), F.col("missing_key")).alias("problem"), "value")
+        quality.enforce(repeated.unionByName(orphans), "warehouse load check failed")
+        self._checked = True
+
     @property
     def fact(self) -> DataFrame:
         if "fact" not in self._dims:
@@ -60,16 +81,19 @@ class Warehouse:
         return self._dims["fact"]
 
     def fact_with(self, carry=()) -> DataFrame:
-        """The fact, keeping the named silver columns after its own."""
+        """The fact, keeping the named silver columns after its own; the load
+        checks run first."""
+        self.check()
         return facts.fact_invoice(
             self.silver, self.dim_date, self.dim_customer, self.dim_product,
-            date_match=self.date_match, unknown=self.unknown,
+            date_match=self.date_match, unknown=self.unknown, check=False,
             unknown_key=dimensions.unknown_key(self.start, self.end, self.unknown), carry=carry,
         )
 
     def tables(self) -> dict[str, DataFrame]:
         """The four gold tables by stored name; building them runs every
         uniqueness and integrity check."""
+        self.check()
         return {"Dim_Date": self.dim_date, "Dim_Customer": self.dim_customer,
                 "Dim_Product": self.dim_product, "Fact_Invoice": self.fact}
 
@@ -85,13 +109,13 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer dimension over all load dates."""
-    return Warehouse.from_folder(spark, folder).dim_customer
+    """Customer dimension over all load dates; fails if a key repeats."""
+    return dimensions.dim_customer(silver_invoices(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Product dimension over all load dates."""
-    return Warehouse.from_folder(spark, folder).dim_product
+    """Product dimension over all load dates; fails if a key repeats."""
+    return dimensions.dim_product(silver_invoices(spark, folder))
 
 
 def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:

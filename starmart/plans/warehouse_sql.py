@@ -73,7 +73,7 @@ fact AS (
   FROM silver s
   LEFT JOIN dim_date d ON d.InvoiceDate = CAST(s.invoice_date AS DATE)
   LEFT JOIN dim_customer c ON c.CustomerID IS NOT DISTINCT FROM s.customer_id
-  LEFT JOIN dim_product p ON p.ProductID = s.stock_code)
+  LEFT JOIN dim_product p ON p.ProductID IS NOT DISTINCT FROM s.stock_code)
 """
 
 _REVENUE = "sum(CAST(f.Quantity AS DECIMAL(18,4)) * CAST(f.Price AS DECIMAL(18,4)))::DOUBLE"

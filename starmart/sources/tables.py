@@ -26,11 +26,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Redistribute a scan that yields fewer partitions than the cluster has
-    cores (a few large row groups), so parsing runs on every core. Scans of
-    many files already have enough splits and are left alone."""
+    cores (a few large row groups), so parsing runs on every core. Rows are
+    hashed on their first column (a line id), which needs no sort to stay
+    deterministic on retry. Scans of many files already have enough splits
+    and are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, df.columns[0])
     return df
 
 
