@@ -12,56 +12,43 @@ import pyarrow.parquet as pq
 from starmart.functions.text import NA_TOKENS, SOURCE_COLUMNS
 
 
-def parse_files(path: str):
-    """Return (records, shapes): accepted records keyed by line_id and a
-    per-file shape summary, computed file by file in plain Python."""
-    table = pq.read_table(path).to_pylist()
+def parse_rows(rows):
+    """Parse physical-line rows (dicts) file by file; returns accepted records
+    keyed by line id and a shape summary per file."""
     files = defaultdict(list)
-    for row in table:
+    for row in rows:
         files[row["file_name"]].append(row)
     records, shapes = {}, {}
-    for name, rows in files.items():
-        rows.sort(key=lambda r: r["line_no"])
-        text = "\n".join(r["raw"].decode("latin-1") for r in rows)
-        ids = {}
-        offset = 0
-        for r in rows:
-            ids[offset] = r
-            offset += len(r["raw"].decode("latin-1")) + 1
+    for name, lines in files.items():
+        lines.sort(key=lambda r: r["line_no"])
+        text = "\n".join(r["raw"].decode("latin-1") for r in lines)
         reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-        parsed = []
-        line_starts = sorted(ids)
-        next(reader)
-        for fields in reader:
-            line_no = reader.line_num
-            if not fields:
-                continue
-            parsed.append((fields, line_no))
-        recs = []
-        for fields, end_line in parsed:
-            recs.append(fields)
-        starts = _record_start_lines(rows)
-        assert len(starts) == len(recs), (name, len(starts), len(recs))
-        nulls = sum(1 for f in recs for v in f if v in NA_TOKENS)
+        next(reader, None)
+        recs = [fields for fields in reader if fields]
+        starts = _record_start_lines(lines)
+        assert len(starts) == len(recs), name
         long_records = sum(1 for f in recs if len(f) > 8)
         shapes[name] = dict(
-            load_date=rows[0]["load_date"], records=len(recs),
+            load_date=lines[0]["load_date"], records=len(recs),
             short_records=sum(1 for f in recs if len(f) < 8), long_records=long_records,
-            null_fields=nulls, rejected=long_records > 0,
+            null_fields=sum(1 for f in recs for v in f if v in NA_TOKENS), rejected=long_records > 0,
         )
         if long_records:
             continue
         for fields, start in zip(recs, starts):
-            vals = [None if v in NA_TOKENS else v for v in fields] + [None] * 8
-            records[start["line_id"]] = dict(
-                file_name=name, load_date=start["load_date"], **dict(zip(SOURCE_COLUMNS, vals[:8]))
-            )
+            values = [None if v in NA_TOKENS else v for v in fields] + [None] * 8
+            records[start["line_id"]] = dict(file_name=name, load_date=start["load_date"],
+                                             **dict(zip(SOURCE_COLUMNS, values[:8])))
     return records, shapes
 
 
-def _record_start_lines(rows):
+def parse_files(path: str):
+    return parse_rows(pq.read_table(path).to_pylist())
+
+
+def _record_start_lines(lines):
     starts, quotes = [], 0
-    for r in rows:
+    for r in lines:
         text = r["raw"].decode("latin-1")
         if r["line_no"] > 1 and quotes % 2 == 0 and text != "":
             starts.append(r)
