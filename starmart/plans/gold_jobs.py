@@ -7,7 +7,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators import dimensions
 from starmart.operators.cleaning import silver_invoices

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starmart.errors import EmptyBatchError, MissingInputError
 from starmart.operators.cleaning import silver_invoices
@@ -110,10 +109,13 @@ def load_pending_batches(spark: SparkSession, lines: DataFrame, base: str,
         in_chunk = F.col("load_date").isin(chunk)
         records = csv_files.csv_records(lines.where(in_chunk))
         layers.write_by_load_date(records, bronze)
-        landed = _rows_per_date(layers.read_layer(spark, bronze).where(in_chunk))
-        cleaned = silver_invoices(layers.read_layer(spark, bronze).where(in_chunk))
-        layers.write_by_load_date(cleaned, silver)
-        kept = _rows_per_date(layers.read_layer(spark, silver).where(in_chunk))
+        landed, kept = {}, {}
+        stored = _existing_layer(spark, bronze)
+        if stored is not None:
+            landed = _rows_per_date(stored.where(in_chunk))
+            layers.write_by_load_date(silver_invoices(stored.where(in_chunk)), silver)
+            cleaned = _existing_layer(spark, silver)
+            kept = _rows_per_date(cleaned.where(in_chunk)) if cleaned is not None else {}
         stamp = dt.datetime.now().replace(microsecond=0)
         rows = [(d, landed.get(d, 0), kept.get(d, 0), stamp) for d in chunk]
         spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
@@ -123,11 +125,16 @@ def load_pending_batches(spark: SparkSession, lines: DataFrame, base: str,
     )
 
 
-def _rows_per_date(df: DataFrame) -> dict:
+def _existing_layer(spark: SparkSession, path: str) -> DataFrame | None:
+    """A layer that may not exist yet (no date has landed a row)."""
     try:
-        return {r["load_date"]: r["n"] for r in df.groupBy("load_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    except AnalysisException:
-        return {}
+        return layers.read_layer(spark, path)
+    except MissingInputError:
+        return None
+
+
+def _rows_per_date(df: DataFrame) -> dict:
+    return {r["load_date"]: r["n"] for r in df.groupBy("load_date").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def daily_batch_resume(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:

@@ -111,14 +111,24 @@ def write_table(df: DataFrame, base: str, name: str, schema: T.StructType | None
     return spark.read.parquet(target).count()
 
 
-def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest snapshot of a stored gold table, read with ``schema`` (the
-    stored schema by default); fails naming the table when it is missing."""
+def latest_snapshot(spark: SparkSession, base: str, name: str) -> str:
+    """Path of the newest committed snapshot; fails naming a missing table."""
     versions = snapshots(spark, base, name)
     if not versions:
         raise MissingInputError(f"gold table {name!r} does not exist under {base}")
+    return f"{table_path(base, name)}/version={versions[-1]}"
+
+
+def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The newest snapshot of a gold table with the schema it was written with."""
+    return spark.read.parquet(latest_snapshot(spark, base, name))
+
+
+def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest snapshot of a gold table read with ``schema``, by default the
+    warehouse's stored schema for that name; fails naming a missing table."""
+    target = latest_snapshot(spark, base, name)
     schema = schema or GOLD_SCHEMAS.get(name)
-    target = f"{table_path(base, name)}/version={versions[-1]}"
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(target)
 
