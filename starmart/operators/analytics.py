@@ -43,13 +43,18 @@ def time_block(ts: str = "invoice_date") -> Column:
 
 def customer_rfm(silver: DataFrame, as_of: dt.date = dt.date(2011, 12, 10)) -> DataFrame:
     """Recency, frequency and monetary value per named customer, from lines
-    dated from 2000-01-01 up to but excluding ``as_of``."""
+    dated from 2000-01-01 up to but excluding ``as_of``. Lines are first
+    reduced per (customer, invoice), which splits a hot customer by invoice
+    and makes the distinct invoice count a plain count."""
     day = F.to_date("invoice_date")
     lines = silver.where(F.col("customer_id").isNotNull() & (day >= F.lit(FIRST_DAY)) & (day < F.lit(as_of)))
-    per_customer = lines.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("last_purchase"),
-        F.count_distinct("invoice").alias("frequency"),
-        F.sum(exact_line_value()).cast("double").alias("monetary"),
+    per_invoice = lines.groupBy("customer_id", "invoice").agg(
+        F.max("invoice_date").alias("last_purchase"), F.sum(exact_line_value()).alias("_value"),
+    )
+    per_customer = per_invoice.groupBy("customer_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("_value").cast("double").alias("monetary"),
     )
     return per_customer.select(
         "customer_id", "last_purchase",
