@@ -138,7 +138,9 @@ def _rows_per_date(df: DataFrame) -> dict:
     return {r["load_date"]: r["n"] for r in df.groupBy("load_date").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def daily_batch_resume(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Load all pending daily CSV batches; bronze and silver rows per date."""
+def daily_batch_resume(spark: SparkSession, folder: str, base: str | None = None,
+                       dates_per_run: int = 10) -> DataFrame:
+    """Load all pending daily CSV batches, ``dates_per_run`` consecutive dates
+    per write (a backfill); bronze and silver rows per date."""
     base = base or scratch_path(spark, "daily")
-    return load_pending_batches(spark, csv_lines(spark, folder), base)
+    return load_pending_batches(spark, csv_lines(spark, folder), base, dates_per_run=dates_per_run)
