@@ -95,19 +95,35 @@ def staged_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_groups(staged: DataFrame, drop_missing: bool = True) -> DataFrame:
     """Step 4 over rows that passed steps 2 and 3: one row per batch and
-    distinct eight-field tuple, with its first ``line_id`` and ``copies``."""
-    kept = staged.where("ok_date")
-    if drop_missing:
-        kept = kept.where("ok_key")
-    keys = [BATCH, *SOURCE_COLUMNS]
-    return kept.groupBy(*keys).agg(
-        F.min(ORDER).alias(ORDER), F.count(F.lit(1)).alias("copies")
+    distinct eight-field tuple, with its first ``line_id`` and ``copies``.
+
+    Whether a tuple passed steps 2 and 3 is a function of its fields, so it is
+    computed inside the aggregation and filtered after it, and the parsed sale
+    time is returned as an aggregate of its own grouping key. Filters on
+    either therefore stay after the deduplication instead of being copied
+    into the scan, where they would parse every sale time a second time.
+    """
+    keep = F.col("ok_date") & F.col("ok_key") if drop_missing else F.col("ok_date")
+    keys = [BATCH, *[("_ts_key" if c == "invoice_date" else c) for c in SOURCE_COLUMNS]]
+    staged = with_numbers(
+        staged.withColumns({"_ts_key": F.col("invoice_date"), "_quantity": F.col("quantity"),
+                            "_price": F.col("price")}),
+        ["_quantity", "_price"],
     )
+    grouped = staged.groupBy(*keys).agg(
+        F.min(ORDER).alias(ORDER), F.count(F.lit(1)).alias("copies"),
+        F.max("_ts_key").alias("invoice_date"), F.min(keep.cast("int")).alias("_keep"),
+        F.max("_quantity").alias("_quantity"), F.max("_price").alias("_price"),
+    )
+    return grouped.where(F.col("_keep") == 1).select(BATCH, *SOURCE_COLUMNS, ORDER, "copies", "_quantity", "_price")
 
 
 def typed_groups(groups: DataFrame) -> DataFrame:
-    """Steps 5 and 6 as a flag: measures as doubles plus ``ok_measures``."""
-    return coerce_measures(groups).withColumn("ok_measures", positive_measures())
+    """Steps 5 and 6 as a flag: measures as doubles plus ``ok_measures``. The
+    numbers were converted before grouping and come out of the aggregation,
+    so a filter on them is not copied back into the scan."""
+    typed = groups.withColumns({"quantity": F.col("_quantity"), "price": F.col("_price")})
+    return typed.drop("_quantity", "_price").withColumn("ok_measures", positive_measures())
 
 
 def silver_invoices(lines: DataFrame, drop_missing_key: bool = True) -> DataFrame:
