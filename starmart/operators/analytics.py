@@ -202,9 +202,11 @@ def basket_pair_counts(silver: DataFrame, min_support: float = 0.01, broadcast_l
     A pair can only be that frequent if both its products are, so pairs are
     formed only between frequent products (at most the average basket size
     divided by ``min_support`` of them). Their count is checked before they
-    are broadcast to filter the baskets.
+    are broadcast to filter the baskets. The distinct (invoice, product)
+    pairs are persisted because the basket count, the item counts and the
+    pairs all read them.
     """
-    items = baskets(silver)
+    items = baskets(silver).persist()
     n = items.select("invoice").distinct().count()
     if n == 0:
         return silver.sparkSession.createDataFrame(
@@ -227,7 +229,7 @@ def frequent_itemsets(silver: DataFrame, min_support: float = 0.02) -> DataFrame
     Spark's parallel FP-growth."""
     from pyspark.ml.fpm import FPGrowth
 
-    per_invoice = baskets(silver).groupBy("invoice").agg(F.collect_set("stock_code").alias("items"))
+    per_invoice = baskets(silver).groupBy("invoice").agg(F.collect_set("stock_code").alias("items")).persist()
     n = per_invoice.count()
     if n == 0:
         return silver.sparkSession.createDataFrame([], "items array<string>, size int, invoices bigint, support double")
