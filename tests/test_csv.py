@@ -82,3 +82,12 @@ def test_daily_files_match_python_csv(spark, scale):
 def test_missing_source_fails(spark, workdir):
     with pytest.raises(MissingInputError):
         csv_lines(spark, workdir)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shape_and_empty_files_match_sql(spark, scale):
+    from starmart.plans import ingest, ingest_sql
+    from tests.compare import assert_same_rows
+    folder = data_dir(scale)
+    assert_same_rows(ingest.csv_shape_check(spark, folder), ingest_sql.CSV_SHAPE_CHECK_SQL, folder)
+    assert_same_rows(ingest.check_not_empty(spark, folder), ingest_sql.CHECK_NOT_EMPTY_SQL, folder)
