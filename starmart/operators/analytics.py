@@ -268,11 +268,13 @@ def approx_top_products(silver: DataFrame, share: float = 0.01, counters: int =
     counts underestimate the truth by at most rows / (counters + 1).
 
     Codes are reported when their estimate reaches ``share`` minus that error
-    bound, with the estimate moved to the middle of its error interval.
+    bound, with the estimate moved to the middle of its error interval. The
+    merged summaries (at most ``counters`` rows per partition) are persisted
+    because the total, the cut and the result all read them.
     """
     summaries = silver.select("stock_code").mapInPandas(_misra_gries(counters), _SUMMARY)
     merged = summaries.groupBy("stock_code", F.col("rows") > 0).agg(
-        F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+        F.sum("count").alias("count"), F.sum("rows").alias("rows")).persist()
     total = merged.agg(F.sum("rows")).first()[0] or 0
     estimates = merged.where(F.col("rows") == 0).select("stock_code", "count")
     w = Window.orderBy(F.col("count").desc())
