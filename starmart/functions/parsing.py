@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # and hour, a four-digit year, two-digit minutes and optional seconds; they
 # are month-first when the first field is 1..12 and day-first otherwise. ISO
 # dates are year-month-day with two-digit fields and seconds.
-MONTH_FIRST = r"^(0?[1-9]|1[0-2])/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
-DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
-ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+MONTH_FIRST = r"^(0?[1-9]|1[0-2])/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
+DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
+ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A number: optional sign, digits with an optional point and fraction (or a
 # point and fraction alone), then an optional exponent.
-NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _as_column(c) -> Column:

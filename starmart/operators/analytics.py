@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.measures import MONEY, exact_line_value, line_total, month_start, units
+from starmart.functions.measures import amount, line_total, line_value, month_start, total, unit_value, units
 from starmart.operators.reports import top_k_per_group
 from starmart.operators.sequence import neighbour_values, running_sums
 
@@ -49,12 +49,12 @@ def customer_rfm(silver: DataFrame, as_of: dt.date = dt.date(2011, 12, 10)) -> D
     day = F.to_date("invoice_date")
     lines = silver.where(F.col("customer_id").isNotNull() & (day >= F.lit(FIRST_DAY)) & (day < F.lit(as_of)))
     per_invoice = lines.groupBy("customer_id", "invoice").agg(
-        F.max("invoice_date").alias("last_purchase"), F.sum(exact_line_value()).alias("_value"),
+        F.max("invoice_date").alias("last_purchase"), total(line_value()).alias("_value"),
     )
     per_customer = per_invoice.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("_value").cast("double").alias("monetary"),
+        amount(total("_value")).alias("monetary"),
     )
     return per_customer.select(
         "customer_id", "last_purchase",
@@ -113,14 +113,14 @@ def daily_revenue_running_total(silver: DataFrame) -> DataFrame:
     The windows run over one row per day, bounded by the calendar range."""
     day = F.to_date("invoice_date")
     lines = silver.where(day.between(F.lit(FIRST_DAY), F.lit(LAST_DAY)))
-    daily = lines.groupBy(day.alias("day")).agg(F.sum(exact_line_value()).alias("_rev"))
+    daily = lines.groupBy(day.alias("day")).agg(total(line_value()).alias("_rev"))
     ordinal = F.datediff(F.col("day"), F.lit(FIRST_DAY))
     ytd = Window.partitionBy(F.year("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     week = Window.orderBy(ordinal).rangeBetween(-6, 0)
     return daily.select(
-        "day", F.col("_rev").cast("double").alias("revenue"),
-        F.sum("_rev").over(ytd).cast("double").alias("ytd_revenue"),
-        (F.sum("_rev").over(week).cast("double") / 7).alias("avg_7d"),
+        "day", amount("_rev").alias("revenue"),
+        amount(total("_rev", ytd)).alias("ytd_revenue"),
+        (amount(total("_rev", week)) / 7).alias("avg_7d"),
     )
 
 
@@ -141,11 +141,11 @@ def returns_by_product(typed: DataFrame) -> DataFrame:
     per_code = typed.groupBy("stock_code").agg(
         F.count_if("ok_measures").alias("_sold_lines"),
         F.count_if(is_return).alias("_return_lines"),
-        F.sum(F.when(F.col("ok_measures"), F.col("quantity").cast(MONEY))).alias("_sold"),
-        F.sum(F.when(is_return, F.abs(F.col("quantity")).cast(MONEY))).alias("_returned"),
+        total(F.when(F.col("ok_measures"), unit_value())).alias("_sold"),
+        total(F.when(is_return, unit_value(F.abs("quantity")))).alias("_returned"),
     ).where((F.col("_sold_lines") > 0) | (F.col("_return_lines") > 0))
-    sold = F.coalesce(F.col("_sold").cast("double"), F.lit(0.0))
-    returned = F.coalesce(F.col("_returned").cast("double"), F.lit(0.0))
+    sold = F.coalesce(amount("_sold"), F.lit(0.0))
+    returned = F.coalesce(amount("_returned"), F.lit(0.0))
     return per_code.select(
         "stock_code", sold.alias("sold_units"), returned.alias("returned_units"),
         F.when(sold != 0, returned / sold).alias("return_rate"),

@@ -8,10 +8,10 @@ queries keep k rows per task before the final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import MONEY, exact_line_value, money_sum, units
+from starmart.functions.measures import amount, line_value, revenue, total, unit_value, units
 from starmart.operators.sequence import dense_keys
 
 
@@ -38,10 +38,6 @@ def with_calendar(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return fact.join(calendar, "DateKey")
 
 
-def fact_revenue() -> Column:
-    return money_sum(exact_line_value("Quantity", "Price"))
-
-
 def star_join(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fact lines with their product's natural key and description."""
     dim = dim_product.select("ProductKey", "ProductID", "Description")
@@ -51,10 +47,10 @@ def star_join(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def best_sellers(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the most units sold."""
-    per_key = fact.groupBy("ProductKey").agg(F.sum(F.col("Quantity").cast(MONEY)).alias("_units"))
+    per_key = fact.groupBy("ProductKey").agg(total(unit_value("Quantity")).alias("_units"))
     dim = dim_product.select("ProductKey", "ProductID", "Description")
     totals = per_key.join(dim, "ProductKey").groupBy("ProductID", "Description").agg(
-        F.sum("_units").cast("double").alias("TotalUnitsSold")
+        amount(total("_units")).alias("TotalUnitsSold")
     )
     return top_k(totals.select("ProductID", "Description", "TotalUnitsSold"), "TotalUnitsSold", k, ["ProductID"])
 
@@ -62,14 +58,14 @@ def best_sellers(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFr
 def grouped_sum(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue, units and line count per calendar (Year, Month)."""
     return with_calendar(fact, dim_date).groupBy("Year", "Month").agg(
-        fact_revenue().alias("revenue"), units("Quantity").alias("units"),
+        revenue("Quantity", "Price").alias("revenue"), units("Quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
 
 
 def top_revenue_months(fact: DataFrame, dim_date: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` calendar months with the highest revenue."""
-    months = with_calendar(fact, dim_date).groupBy("Year", "Month").agg(fact_revenue().alias("TotalRevenue"))
+    months = with_calendar(fact, dim_date).groupBy("Year", "Month").agg(revenue("Quantity", "Price").alias("TotalRevenue"))
     return top_k(months, "TotalRevenue", k, ["Year", "Month"])
 
 
@@ -77,7 +73,7 @@ def month_revenue(fact: DataFrame, dim_date: DataFrame, year: int = 2009, month:
                   alias: str = "DecemberRevenue") -> DataFrame:
     """Revenue of one calendar month; a month without sales gives no row."""
     lines = filter_period(fact, dim_date, year, month, keep="all")
-    out = lines.groupBy(F.lit(year).cast("smallint").alias("Year")).agg(fact_revenue().alias(alias))
+    out = lines.groupBy(F.lit(year).cast("smallint").alias("Year")).agg(revenue("Quantity", "Price").alias(alias))
     return out.orderBy("Year")
 
 
@@ -96,10 +92,10 @@ def sort_rows(df: DataFrame, order, position: str = "position") -> DataFrame:
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` named customers with the highest revenue."""
-    per_key = fact.groupBy("CustomerKey").agg(F.sum(exact_line_value("Quantity", "Price")).alias("_rev"))
+    per_key = fact.groupBy("CustomerKey").agg(total(line_value("Quantity", "Price")).alias("_rev"))
     named = dim_customer.where(F.col("CustomerID").isNotNull()).select("CustomerKey", "CustomerID")
     totals = per_key.join(named, "CustomerKey").groupBy("CustomerID").agg(
-        F.sum("_rev").cast("double").alias("revenue")
+        amount(total("_rev")).alias("revenue")
     )
     return top_k(totals.select("CustomerID", "revenue"), "revenue", k, ["CustomerID"])
 
@@ -107,18 +103,18 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, k: int = 5) -> DataF
 def revenue_by_country_month(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue and lines per (Year, Month, customer's first-seen Country)."""
     per_key = with_calendar(fact, dim_date).groupBy("Year", "Month", "CustomerKey").agg(
-        F.sum(exact_line_value("Quantity", "Price")).alias("_rev"), F.count(F.lit(1)).alias("_lines")
+        total(line_value("Quantity", "Price")).alias("_rev"), F.count(F.lit(1)).alias("_lines")
     )
     countries = dim_customer.select("CustomerKey", "Country")
     return per_key.join(countries, "CustomerKey").groupBy("Year", "Month", "Country").agg(
-        F.sum("_rev").cast("double").alias("revenue"), F.sum("_lines").cast("long").alias("lines")
+        amount(total("_rev")).alias("revenue"), F.sum("_lines").cast("long").alias("lines")
     )
 
 
 def revenue_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per month, per year and in total, in one rollup."""
     rolled = with_calendar(fact, dim_date).rollup("Year", "Month").agg(
-        fact_revenue().alias("revenue"), F.grouping_id().alias("_gid")
+        revenue("Quantity", "Price").alias("revenue"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("total")
     return rolled.select(level.alias("level"), "Year", "Month", "revenue")
@@ -131,5 +127,5 @@ def invoice_totals(silver: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("invoice_time"),
         F.count(F.lit(1)).alias("lines"),
         units("quantity").alias("units"),
-        money_sum(exact_line_value("quantity", "price")).alias("total"),
+        revenue("quantity", "price").alias("total"),
     )

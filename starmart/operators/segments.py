@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +40,12 @@ def _nearest(centroids) -> tuple:
     return best, best_d
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster customers with Spark ML k-means, then run Lloyd rounds until no
     customer changes segment, so each centroid is exactly its members' mean
-    and each customer sits in its nearest segment."""
+    and each customer sits in its nearest segment. Every such round lowers the
+    summed squared distance, and there are finitely many assignments, so the
+    rounds end."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -53,18 +53,19 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(assembled)
     centroids = [list(c) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    assigned = before = None
+    while True:
         seg, dist = _nearest(centroids)
         if assigned is not None:
             assigned.unpersist()
         assigned = features.withColumns({"segment": seg, "distance": dist}).persist()
-        means = {r["segment"]: [r[f] for f in FEATURES]
-                 for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()}
-        moved = [means.get(j, centroids[j]) for j in range(len(centroids))]
-        if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-12) for c0, c1 in zip(centroids, moved) for a, b in zip(c0, c1)):
+        members = F.bit_xor(F.xxhash64("customer_id", "segment"))
+        rows = assigned.groupBy("segment").agg(members.alias("members"), *[F.avg(f).alias(f) for f in FEATURES]).collect()
+        now = {r["segment"]: r["members"] for r in rows}
+        if now == before:
             break
-        centroids = moved
+        means = {r["segment"]: [r[f] for f in FEATURES] for r in rows}
+        before, centroids = now, [means.get(j, c) for j, c in enumerate(centroids)]
     return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"), "distance")
 
 

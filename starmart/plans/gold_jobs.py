@@ -101,7 +101,7 @@ def fact_day_replace(spark: SparkSession, folder: str, base: str | None = None,
 
 def replace_fact_day(fact: DataFrame, path: str, day: dt.date) -> None:
     """Delete one load date's stored fact rows and insert its new ones."""
-    layers.write_by_load_date(fact.where(F.col("load_date") == F.lit(day)), path)
+    layers.write_by_load_date(fact.where(F.col("load_date") == F.lit(day)), path, [day])
 
 
 def merge_customers(spark: SparkSession, path: str, silver: DataFrame) -> int:

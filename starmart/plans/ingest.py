@@ -50,8 +50,9 @@ def land_bronze(spark: SparkSession, folder: str, path: str | None = None) -> Da
 
 
 def latest_day_with_records(lines: DataFrame) -> dt.date:
-    """The latest load date whose files hold at least one data record."""
-    day = csv_files.parsed_records(lines).agg(F.max("load_date")).first()[0]
+    """The latest load date whose files hold at least one data record: a line after the
+    header that isn't empty."""
+    day = lines.where("line_no > 1 and length(raw) > 0").agg(F.max("load_date")).first()[0]
     if day is None:
         raise EmptyBatchError("no file holds a data record")
     return day
@@ -63,11 +64,11 @@ def refresh_day(spark: SparkSession, lines: DataFrame, spec: DataFrame, base: st
     gold tables from that day's silver alone; row count per gold table."""
     day = day or latest_day_with_records(lines)
     records = csv_files.csv_records(lines.where(F.col("load_date") == F.lit(day)))
-    if not records.limit(1).collect():
+    layers.write_by_load_date(records, f"{base}/bronze", [day])
+    bronze = layers.read_layer(spark, f"{base}/bronze").where(F.col("load_date") == F.lit(day))
+    if bronze.isEmpty():
         raise EmptyBatchError(f"load date {day} has no records to load")
-    layers.write_by_load_date(records, f"{base}/bronze")
-    bronze = layers.load_date_scan(layers.read_layer(spark, f"{base}/bronze"), day)
-    layers.write_by_load_date(silver_invoices(bronze), f"{base}/silver")
+    layers.write_by_load_date(silver_invoices(bronze), f"{base}/silver", [day])
     silver = layers.load_date_scan(layers.read_layer(spark, f"{base}/silver"), day)
     return store_gold(Warehouse(silver), spec, f"{base}/gold")
 
@@ -109,12 +110,12 @@ def load_pending_batches(spark: SparkSession, lines: DataFrame, base: str,
             break
         in_chunk = F.col("load_date").isin(chunk)
         records = csv_files.csv_records(lines.where(in_chunk))
-        layers.write_by_load_date(records, bronze)
+        layers.write_by_load_date(records, bronze, chunk)
         landed, kept = {}, {}
         stored = _existing_layer(spark, bronze)
         if stored is not None:
             landed = _rows_per_date(stored.where(in_chunk))
-            layers.write_by_load_date(silver_invoices(stored.where(in_chunk)), silver)
+            layers.write_by_load_date(silver_invoices(stored.where(in_chunk)), silver, chunk)
             cleaned = _existing_layer(spark, silver)
             kept = _rows_per_date(cleaned.where(in_chunk)) if cleaned is not None else {}
         stamp = dt.datetime.now().replace(microsecond=0)

@@ -8,7 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import EmptyBatchError
 from starmart.operators import cleaning, dimensions, facts, quality, reports
+from starmart.session import scratch_path
+from starmart.sources import layers
 from starmart.sources.tables import invoice_lines
 
 
@@ -80,6 +83,15 @@ class Warehouse:
             self._dims["fact"] = self.fact_with()
         return self._dims["fact"]
 
+    @property
+    def dated_sales(self) -> DataFrame:
+        """The fact's ``line_id``, ``DateKey``, ``Quantity`` and ``Price``, for reports that need no
+        customer or product: one pass over silver without a shuffle for keys."""
+        lines = facts.date_key_lookup(self.silver, self.dim_date, date_match=self.date_match)
+        lines = facts.unknown_member_fill(
+            lines, self.dim_date, self.unknown, dimensions.unknown_key(self.start, self.end, self.unknown))
+        return lines.select("line_id", "DateKey", F.col("quantity").alias("Quantity"), F.col("price").alias("Price"))
+
     def fact_with(self, carry=()) -> DataFrame:
         """The fact, keeping the named silver columns after its own; the load
         checks run first."""
@@ -98,11 +110,23 @@ class Warehouse:
                 "Dim_Product": self.dim_product, "Fact_Invoice": self.fact}
 
 
-def silver_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed silver lines of every load date."""
     return cleaning.silver_invoices(invoice_lines(spark, folder))
 
 
+def silver_invoices(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Clean every load date, store the silver lines by load date (replacing the dates
+    that are cleaned again and no other) and return them as stored; fails when
+    there is no line to clean."""
+    if invoice_lines(spark, folder).isEmpty():
+        raise EmptyBatchError("no landed line to clean")
+    path = path or scratch_path(spark, "silver")
+    silver = cleaned_lines(spark, folder)
+    layers.write_by_load_date(silver, path)
+    return layers.read_layer(spark, path, silver.schema)
+
+
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The default calendar dimension."""
     return dimensions.dim_date(spark)
@@ -110,12 +134,12 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension over all load dates; fails if a key repeats."""
-    return dimensions.dim_customer(silver_invoices(spark, folder))
+    return dimensions.dim_customer(cleaned_lines(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension over all load dates; fails if a key repeats."""
-    return dimensions.dim_product(silver_invoices(spark, folder))
+    return dimensions.dim_product(cleaned_lines(spark, folder))
 
 
 def fact_invoice(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,26 +155,26 @@ def best_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_revenue_months(spark: SparkSession, folder: str) -> DataFrame:
     """Three calendar months with the highest revenue."""
-    wh = Warehouse.from_folder(spark, folder)
-    return reports.top_revenue_months(wh.fact, wh.dim_date, k=3)
+    wh = Warehouse.from_folder(spark, folder, reuse=False)
+    return reports.top_revenue_months(wh.dated_sales, wh.dim_date, k=3)
 
 
 def month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of December 2009."""
-    wh = Warehouse.from_folder(spark, folder)
-    return reports.month_revenue(wh.fact, wh.dim_date, 2009, 12)
+    wh = Warehouse.from_folder(spark, folder, reuse=False)
+    return reports.month_revenue(wh.dated_sales, wh.dim_date, 2009, 12)
 
 
 def filter_period(spark: SparkSession, folder: str) -> DataFrame:
     """Fact lines of December 2010."""
-    wh = Warehouse.from_folder(spark, folder)
-    return reports.filter_period(wh.fact, wh.dim_date, 2010, 12)
+    wh = Warehouse.from_folder(spark, folder, reuse=False)
+    return reports.filter_period(wh.dated_sales, wh.dim_date, 2010, 12)
 
 
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and lines per calendar month."""
-    wh = Warehouse.from_folder(spark, folder)
-    return reports.grouped_sum(wh.fact, wh.dim_date)
+    wh = Warehouse.from_folder(spark, folder, reuse=False)
+    return reports.grouped_sum(wh.dated_sales, wh.dim_date)
 
 
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,19 +203,19 @@ def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by month with yearly subtotals and a grand total."""
-    wh = Warehouse.from_folder(spark, folder)
-    return reports.revenue_rollup(wh.fact, wh.dim_date)
+    wh = Warehouse.from_folder(spark, folder, reuse=False)
+    return reports.revenue_rollup(wh.dated_sales, wh.dim_date)
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-invoice customer, time, lines, units and value."""
-    return reports.invoice_totals(silver_invoices(spark, folder))
+    return reports.invoice_totals(cleaned_lines(spark, folder))
 
 
 def line_total(spark: SparkSession, folder: str) -> DataFrame:
     """Value of each silver line."""
     from starmart.functions.measures import line_total as value
-    return silver_invoices(spark, folder).select("line_id", value().alias("LineTotal"))
+    return cleaned_lines(spark, folder).select("line_id", value().alias("LineTotal"))
 
 
 def quality_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starmart.errors import MissingInputError, SchemaSpecError
 
@@ -84,17 +83,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def snapshots(spark: SparkSession, base: str, name: str) -> list[int]:
-    """Committed snapshot versions of a table, oldest first."""
-    path = table_path(base, name)
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        if "/version=" in f:
-            found.add(int(f.split("/version=")[1].split("/")[0]))
-    return sorted(found)
+    """Committed snapshot versions of a table, oldest first. A write that broke off has
+    no success marker and doesn't count."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(f"{table_path(base, name)}/version=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker) or ()
+    return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found)
 
 
 def write_table(df: DataFrame, base: str, name: str, schema: T.StructType | None = None) -> int:

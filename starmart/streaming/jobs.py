@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.measures import exact_line_value
+from starmart.functions.measures import amount, line_value, total
 from starmart.functions.text import SOURCE_COLUMNS
 from starmart.operators.cleaning import silver_invoices
 from starmart.operators.quality import quality_counts
@@ -101,7 +101,7 @@ def stream_daily_revenue(stream: DataFrame, out: str, checkpoint: str, max_laten
         lag = F.datediff(F.col("load_date"), F.to_date("invoice_date"))
         tagged = silver.withColumn("late", lag > max_lateness_days)
         per_day = tagged.groupBy(F.to_date("invoice_date").alias("day"), "late").agg(
-            F.sum(exact_line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines")
+            total(line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines")
         )
         write_batch_partitions(per_day.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
 
@@ -112,7 +112,7 @@ def read_daily_revenue(spark: SparkSession, out: str) -> DataFrame:
     """Accepted revenue and lines per sale day over all stored batches."""
     stored = spark.read.parquet(out).where(~F.col("late"))
     return stored.groupBy("day").agg(
-        F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines")
+        amount(total("revenue")).alias("revenue"), F.sum("lines").cast("long").alias("lines")
     )
 
 

@@ -10,50 +10,58 @@ from starmart.plans.warehouse import Warehouse
 from tests.compare import assert_same_rows, data_dir
 
 
-@pytest.fixture()
-def small_dims(spark):
-    dim_date = spark.createDataFrame(
-        [(dt.date(1999, 1, 1), 1), (dt.date(2025, 7, 28), 2)], "InvoiceDate date, DateKey int")
-    dim_customer = spark.createDataFrame([(1, "C001", "US")], "CustomerKey int, CustomerID string, Country string")
-    dim_product = spark.createDataFrame([(1, "P100", "Widget", 2.0)],
-                                        "ProductKey int, ProductID string, Description string, Price double")
-    return dim_date, dim_customer, dim_product
-
-
 SILVER = "line_id long, invoice_date timestamp_ntz, customer_id string, stock_code string, quantity double, price double"
 
 
-def test_fact_resolves_all_keys(spark, small_dims):
-    silver = spark.createDataFrame([(1, dt.datetime(2025, 7, 28), "C001", "P100", 5.0, 2.0)], SILVER)
+@pytest.fixture()
+def small_dims(spark):
+    """A week of calendar behind the unknown day, two customers and the null member, two products."""
+    week = [(dt.date(1999, 1, 1), 1)] + [(dt.date(2010, 3, d), d + 1) for d in range(1, 8)]
+    return (
+        spark.createDataFrame(week, "InvoiceDate date, DateKey int"),
+        spark.createDataFrame([(1, None, None), (2, "17850", "France"), (3, "13047", "EIRE")],
+                              "CustomerKey int, CustomerID string, Country string"),
+        spark.createDataFrame([(1, "85123A", "LANTERN", 2.55), (2, "POSTAGE", None, 18.0)],
+                              "ProductKey int, ProductID string, Description string, Price double"))
+
+
+def sold(spark, *rows):
+    """Silver lines, numbered from 1, of (time, customer, product, quantity, price)."""
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows, 1)], SILVER)
+
+
+def test_fact_keys_cover_anonymous_and_undated_lines(spark, small_dims):
+    silver = sold(
+        spark,
+        (dt.datetime(2010, 3, 7, 16, 45), "13047", "85123A", 12.0, 2.5),
+        (dt.datetime(2010, 3, 1), None, "POSTAGE", 1.0, 18.0),
+        (dt.datetime(2110, 3, 1, 9, 30), "17850", "85123A", 4.0, 0.25),
+    )
     fact = facts.fact_invoice(silver, *small_dims)
     assert fact.columns == list(facts.FACT_COLUMNS)
-    assert [tuple(r) for r in fact.collect()] == [(1, 2, 1, 1, 5.0, 2.0, 10.0)]
-
-
-def test_fact_rejects_unknown_product(spark, small_dims):
-    silver = spark.createDataFrame([(1, dt.datetime(2025, 7, 28), "C001", "P999", 1.0, 10.0)], SILVER)
-    with pytest.raises(CheckFailedError):
-        facts.fact_invoice(silver, *small_dims)
+    assert sorted(tuple(r) for r in fact.collect()) == [
+        (1, 8, 3, 1, 12.0, 2.5, 30.0), (2, 2, 1, 2, 1.0, 18.0, 18.0), (3, 1, 2, 1, 4.0, 0.25, 1.0)]
 
 
-def test_fact_rejects_unknown_customer(spark, small_dims):
-    silver = spark.createDataFrame([(1, dt.datetime(2025, 7, 28), "C999", "P100", 1.0, 10.0)], SILVER)
+@pytest.mark.parametrize("customer, product", [("17850", "22423"), ("99999", "POSTAGE")])
+def test_fact_rejects_lines_without_a_member(spark, small_dims, customer, product):
+    known = (dt.datetime(2010, 3, 2, 8), "17850", "POSTAGE", 1.0, 18.0)
     with pytest.raises(CheckFailedError):
-        facts.fact_invoice(silver, *small_dims)
+        facts.fact_invoice(sold(spark, known, (known[0], customer, product, 3.0, 1.0)), *small_dims)
 
 
 def test_fact_rejects_repeated_customer(spark, small_dims):
     dim_date, dim_customer, dim_product = small_dims
-    twice = dim_customer.unionByName(dim_customer.withColumn("CustomerKey", F.lit(2)))
-    silver = spark.createDataFrame([(1, dt.datetime(2025, 7, 28), "C001", "P100", 5.0, 2.0)], SILVER)
+    twice = dim_customer.unionByName(dim_customer.withColumn("CustomerKey", F.col("CustomerKey") + 3))
+    silver = sold(spark, (dt.datetime(2010, 3, 3), "17850", "85123A", 5.0, 2.0))
     with pytest.raises(CheckFailedError):
         facts.fact_invoice(silver, dim_date, twice, dim_product)
 
 
 def test_repeated_product_keeps_first(spark, small_dims):
     dim_date, dim_customer, dim_product = small_dims
-    twice = dim_product.unionByName(dim_product.withColumn("ProductKey", F.lit(2)))
-    silver = spark.createDataFrame([(1, dt.datetime(2025, 7, 28), "C001", "P100", 5.0, 2.0)], SILVER)
+    twice = dim_product.unionByName(dim_product.withColumn("ProductKey", F.col("ProductKey") + 2))
+    silver = sold(spark, (dt.datetime(2010, 3, 3), "17850", "85123A", 5.0, 2.0))
     assert facts.fact_invoice(silver, dim_date, dim_customer, twice).first()["ProductKey"] == 1
 
 
