@@ -155,6 +155,8 @@ class Scorer:
 def identify(spark: SparkSession, text: Column, model: CharacterModels) -> Column:
     """A struct for each whole text: ``lang`` (``und`` without any letter), ``score`` (0 to
     1, the language's weight against the others), ``bits_per_char`` and ``accepted``."""
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_char"), F.lit(False).alias("accepted"))
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -181,12 +183,13 @@ def fit(labelled: DataFrame, order: int = 4, sample_rows: int = 2000,
     text. Half of them give the counts. The other half calibrates: texts are rejected above
     the middle between the highest cross-entropy of a correctly identified text and
     that of letters drawn at random.
-    The number of languages must be small; it is the number of models."""
+    The number of languages must be small; it is the number of models. Without any
+    labelled text, nothing will be recognised."""
     spark = labelled.sparkSession
     rows = labelled.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample, languages = _sample(rows.where("text is not null and lang is not null"), sample_rows, "doc_id")
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        return CharacterModels([], order, [], [], [], np.ones(0), 1.0)
     sample = sample.withColumn("fitted", F.pmod(F.xxhash64("text"), F.lit(2)) == 0).persist()
     few = sample.groupBy("lang").agg(F.count_if("fitted").alias("n")).where("n = 0").select("lang")
     counted = sample.join(F.broadcast(few), "lang", "left_semi").unionByName(sample.where("fitted"))

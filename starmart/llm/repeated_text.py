@@ -41,8 +41,10 @@ def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
 
 
 def _firsts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows sorted by anchor, digest and place, and whether each is its region's first."""
+    """Rows sorted by anchor, digest and place, and whether each is its region's first.
+    Of rows for the same place, which repeated input rows give, one stays."""
     rows = rows[:, np.lexsort((rows[3], rows[2], rows[1], rows[0]))]
+    rows = rows[:, np.concatenate(([True], (rows[:4, 1:] != rows[:4, :-1]).any(0)))[:rows.shape[1]]]
     first = np.ones(rows.shape[1], bool)
     first[1:] = (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])
     return rows, first
@@ -153,7 +155,8 @@ def _compared(unclear: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             group = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
             doc, start = doc_id[row[index]], first[row[index]] + within[index]
             order = np.lexsort((start, doc, group))
-            later = order[1:][group[order[1:]] == group[order[:-1]]]
+            heads = order[np.searchsorted(group, group)]  # the first place of each one's group
+            later = order[(doc[order] != doc[heads]) | (start[order] != start[heads])]
             later = later[np.lexsort((start[later], doc[later]))]
             doc, start = doc[later], start[later]
             opens = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))))
@@ -183,8 +186,9 @@ def repeated_spans(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
     """``(doc_id, spans)`` for each text with repeated bytes: an array of ``start, count``
     of the string starts that occurred before, in any order.
 
-    Places are ordered by id, then by byte. Ids are unique integers. Null and shorter
-    texts have no such string."""
+    Places are ordered by id, then by byte. Ids are integers; rows
+    that share an id must be copies, and count as one text. Null and shorter texts
+    have no such string."""
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM}")
     own = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
