@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Texts whose new words are scored together, and words that a task remembers.
-ROWS, REMEMBERED = 512, 1_000_000
+ROWS, REMEMBERED = 256, 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACE = ord(" ")
 _BASE = np.uint64(0x9E3779B97F4A7C15)

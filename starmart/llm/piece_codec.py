@@ -24,21 +24,23 @@ from pyspark.sql import functions as F
 from starmart.llm.pieces import Vocabulary, marked_words
 
 #: Rows whose words are encoded together, and distinct words that a task remembers.
-ROWS, REMEMBERED = 512, 500_000
+ROWS, REMEMBERED = 256, 200_000
 
 
 class WordEncoder:
     """Encodes marked words, and remembers some words and pairs of pieces.
 
-    ``prefixes`` holds every beginning of a piece, so that the search tries only
-    pieces that can still end at the current character."""
+    ``begins`` holds every beginning of a piece, with its score if it is a piece, so that
+    the search tries only pieces that can still end at the current character."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.prefixes = {p[:n] for p in vocabulary.scores for n in range(1, len(p) + 1)}
+        self.begins: dict[str, float | None] = {p[:n]: None for p in vocabulary.scores for n in range(1, len(p))}
+        self.begins.update(vocabulary.scores)
         self.lowest = min(vocabulary.scores.values(), default=0.0) - 10.0
         self.followers: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # what was known until ``known`` was full
 
     def merged(self, text: str) -> list[str]:
         """``text`` after all merges of a byte-pair model: best score first, then leftmost."""
@@ -51,12 +53,10 @@ class WordEncoder:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def may_follow(self, left: str, right: str) -> bool:
-        key = (left, right)
-        known = self.followers.get(key)
-        if known is None:
-            if len(self.followers) >= 2 * REMEMBERED:
-                self.followers.clear()
-            known = self.followers[key] = self.merged(left + right) == [left, right]
+        """Whether merging leaves these two pieces as they are."""
+        if len(self.followers) >= 2 * REMEMBERED:
+            self.followers.clear()
+        known = self.followers[left, right] = self.merged(left + right) == [left, right]
         return known
 
     def ids(self, piece: str) -> list[int]:
@@ -67,7 +67,7 @@ class WordEncoder:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its ids, in sorted order."""
-        scores, prefixes, merges = self.vocabulary.scores, self.prefixes, self.vocabulary.merges
+        begins, followers, merges, lowest = self.begins, self.followers, self.vocabulary.merges, self.lowest
         # for each prefix of the current word: best score, its last piece, where that
         # begins, and where pieces begin that may end further on
         states: list[tuple[float, str, int, list[int]]] = [(0.0, "", 0, [])]
@@ -81,25 +81,24 @@ class WordEncoder:
             del states[shared + 1:]
             begun = states[shared][3]
             for end in range(shared + 1, len(word) + 1):
-                begun = [start for start in (*begun, end - 1) if word[start:end] in prefixes]
-                best = None
-                for start in begun or (end - 1,):
+                best, going = None, []
+                for start in (*begun, end - 1):
                     piece = word[start:end]
-                    score = scores.get(piece)
-                    if score is None:
-                        if start < end - 1:
+                    score = begins.get(piece, False)
+                    if score is False:
+                        continue
+                    going.append(start)
+                    if score is None or merges and best:
+                        continue
+                    forward, last, _, _ = states[start]
+                    if merges and start:
+                        allowed = followers.get((last, piece))
+                        if not (self.may_follow(last, piece) if allowed is None else allowed):
                             continue
-                        score = self.lowest
-                    forward, last = states[start][:2]
-                    if merges:
-                        if not start or self.may_follow(last, piece):
-                            best = (forward + score, piece, start, begun)
-                            break
-                    elif best is None or forward + score > best[0]:
-                        best = (forward + score, piece, start, begun)
-                if best is None:  # begun pieces only, none of which ends here
-                    best = (states[end - 1][0] + self.lowest, word[end - 1], end - 1, begun)
-                states.append(best)
+                    if best is None or forward + score > best[0]:
+                        best = forward + score, piece, start, going
+                begun = going
+                states.append(best or (states[end - 1][0] + lowest, word[end - 1], end - 1, going))
             before = word
             path, at = [], len(word)
             while at:
@@ -112,8 +111,9 @@ class WordEncoder:
         rows = [None if t is None else marked_words(t) for t in texts]
         found = {w for words in rows if words for w in words}
         if len(self.known) + len(found) > REMEMBERED:
-            self.known = {}
+            self.before, self.known = self.known, {}
         known = self.known
+        known.update((w, self.before[w]) for w in found.difference(known) if w in self.before)
         known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in self.encode(found.difference(known)))
         return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in rows]
 

@@ -29,7 +29,7 @@ from starmart.llm.anchors import anchor_runs
 from starmart.llm.tables import texts_of, written
 
 #: Regions that a task compares before they are shuffled, and strings that are refined together.
-HELD_REGIONS, HELD_STRINGS = 1_000_000, 4_000_000
+HELD_REGIONS, HELD_STRINGS = 500_000, 1_000_000
 _GRAM = 32
 _REGION = "anchor long, digest long, doc_id long, start long, count long, kind int"
 _NAMES = ["anchor", "digest", "doc_id", "start", "count", "kind"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.llm.pieces import MARK, library, marked_words
 
 #: Texts whose remaining words are merged in one call, and words that a task remembers.
-ROWS, REMEMBERED = 512, 1_000_000
+ROWS, REMEMBERED = 256, 300_000
 
 
 @lru_cache(maxsize=2)
