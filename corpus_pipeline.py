@@ -40,7 +40,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with the token ids of their text."""
-    return docs.withColumn("token_ids", piece_codec.encode(spark, F.col("text"), tokenizer_model()))
+    return piece_codec.encode(docs, tokenizer_model())
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -15,11 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import intern
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.pieces import Vocabulary, marked_words
 
@@ -56,7 +59,7 @@ class WordEncoder:
         """Whether merging leaves these two pieces as they are."""
         if len(self.followers) >= 2 * REMEMBERED:
             self.followers.clear()
-        known = self.followers[left, right] = self.merged(left + right) == [left, right]
+        known = self.followers[intern(left), intern(right)] = self.merged(left + right) == [left, right]
         return known
 
     def ids(self, piece: str) -> list[int]:
@@ -124,20 +127,37 @@ def word_encoder(model: bytes) -> WordEncoder:
     return WordEncoder(Vocabulary.of(model))
 
 
-def encode(spark: SparkSession, text: Column, model: bytes) -> Column:
-    """The ids of each whole text as ``array<int>``, without begin or end tokens.
+def text_of(ids: np.ndarray | None, surfaces: list[bytes]) -> str | None:
+    """The text of one array of ids."""
+    if ids is None:
+        return None
+    return b"".join(map(surfaces.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
-    Null gives null and an empty text an empty array. A ``▁`` in the text counts
-    as a space, as in the library."""
-    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the ids of each whole text in ``into``, without begin or end tokens.
+
+    Null gives null and an empty text an empty array. A ``▁`` in the text counts as a
+    space, as in the library. ``decoded`` names a column for the text that the ids give
+    again. Columns of these names are replaced. A task holds a few hundred texts
+    at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = [c for c in docs.columns if c not in (into, decoded)]
+    added = [T.StructField(into, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
-        for texts in batches:
-            parts = (texts.iloc[at:at + ROWS] for at in range(0, len(texts), ROWS))
-            yield pd.Series([ids for part in parts for ids in encoder.encode_texts(part)], dtype=object)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids = encoder.encode_texts(part.column(names.index(text)).to_pylist())
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([text_of(x, encoder.vocabulary.surfaces) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [*names, *(f.name for f in added)])
 
-    return F.pandas_udf(run, "array<int>")(text)
+    rows = docs.select(*names)
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *added]))
 
 
 def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
@@ -146,11 +166,7 @@ def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(Vocabulary.of(model).surfaces)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        surface = shared.value.__getitem__
         for rows in batches:
-            yield pd.Series(
-                [None if r is None else b"".join(map(surface, r.tolist())).decode(errors="replace").removeprefix(" ") for r in rows],
-                dtype=object,
-            )
+            yield pd.Series([text_of(ids, shared.value) for ids in rows], dtype=object)
 
     return F.pandas_udf(run, "string")(ids)

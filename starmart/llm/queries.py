@@ -19,10 +19,8 @@ def tokenizer_model(name: str = "piece_bpe_32k.model", folder: str | None = None
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text again."""
-    model, docs = tokenizer_model(), read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", "text", piece_codec.encode(spark, F.col("text"), model).alias("token_ids"))
-    decoded = encoded.withColumn("decoded", piece_codec.decode(spark, F.col("token_ids"), model))
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return piece_codec.encode(docs, tokenizer_model(), decoded="decoded").select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,10 +44,10 @@ def model():
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, docs, texts, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = docs.select("doc_id", "text", piece_codec.encode(spark, F.col("text"), model).alias("ids"))
+    ids = piece_codec.encode(docs, model, into="ids", decoded="fingerprint")
     for row in ids.withColumn("back", piece_codec.decode(spark, F.col("ids"), model)).collect():
         assert row["ids"] == (None if row["text"] is None else library.encode(row["text"]))
-        assert row["back"] == row["text"]
+        assert row["back"] == row["fingerprint"] == row["text"]
 
 
 def test_unigram_model_takes_the_best_total():
@@ -181,6 +181,6 @@ def test_empty_tables_give_empty_results(spark, docs, model):
     learned = language_id.fit(none)
     results = [
         quality_rules.judged(none), decontamination.contained_items(none, items), simhash.near_duplicates(none),
-        repeated_text.without_repeats(none), sharding.sharded(none), none.select(piece_codec.encode(spark, F.col("text"), model)),
+        repeated_text.without_repeats(none), sharding.sharded(none), piece_codec.encode(none, model),
         none.select(token_counts.count_tokens(spark, F.col("text"), model)), none.select(language_id.identify(spark, F.col("text"), learned))]
     assert all(r.isEmpty() for r in results)
