@@ -165,7 +165,9 @@ def identify(spark: SparkSession, text: Column, model: CharacterModels) -> Colum
             parts = [texts.iloc[at:at + ROWS].tolist() for at in range(0, len(texts), ROWS)]
             yield pd.concat([scorer.verdicts(p) for p in parts] or [scorer.verdicts([]).iloc[:0]], ignore_index=True)
 
-    return F.pandas_udf(run, "lang string, score double, bits_per_char double, accepted boolean")(text)
+    found = F.pandas_udf(run, "lang string, score double, bits_per_char double, accepted boolean")
+    # A filter on the result would otherwise make the planner score every text once more.
+    return found.asNondeterministic()(text)
 
 
 def _sample(labelled: DataFrame, rows: int, id: str) -> tuple[DataFrame, list[str]]:

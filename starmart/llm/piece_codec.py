@@ -120,6 +120,10 @@ class WordEncoder:
         known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in self.encode(found.difference(known)))
         return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in rows]
 
+    def forget_words(self) -> None:
+        """Free the remembered words, so that an idle worker process holds little."""
+        self.known, self.before = {}, {}
+
 
 @lru_cache(maxsize=2)
 def word_encoder(model: bytes) -> WordEncoder:
@@ -155,6 +159,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "token
                 if decoded:
                     columns.append(pa.array([text_of(x, encoder.vocabulary.surfaces) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [*names, *(f.name for f in added)])
+        encoder.forget_words()
 
     rows = docs.select(*names)
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *added]))
