@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import dimensions
 from starmart.operators.cleaning import silver_invoices
@@ -19,6 +21,7 @@ from starmart.sources.tables import invoice_lines, schema_spec
 COUNT_SCHEMA = "table_name string, rows bigint"
 SPLIT_DATE = dt.date(2011, 1, 1)
 PII_SECRET_CONF = "spark.starmart.pii.secret"
+INCREMENTAL_CUSTOMERS = "Dim_Customer_incremental"
 
 
 def store_gold(wh: Warehouse, spec: DataFrame, base: str) -> DataFrame:
@@ -104,27 +107,27 @@ def replace_fact_day(fact: DataFrame, path: str, day: dt.date) -> None:
     layers.write_by_load_date(fact.where(F.col("load_date") == F.lit(day)), path, [day])
 
 
-def merge_customers(spark: SparkSession, path: str, silver: DataFrame) -> int:
-    """Append the customers of ``silver`` (one or more new load dates) not yet
+def merge_customers(spark: SparkSession, base: str, silver: DataFrame) -> int:
+    """Add the customers of ``silver`` (one or more new load dates) not yet
     in the stored dimension. New members take the next keys in order of their
     first load date, then first line, with that line's country; existing
     members keep key and attributes, so merging several days at once equals
-    merging them one by one in date order. Returns the number of members
-    added (0 when the days were already merged)."""
-    stored = spark.read.parquet(path)
+    merging them one by one in date order. The result is a new snapshot, so a
+    merge that breaks off changes nothing and can be run again. Returns the
+    number of members added (0 when the days were already merged)."""
+    stored = gold.read_stored(spark, base, INCREMENTAL_CUSTOMERS)
     members = silver.groupBy("customer_id").agg(
         F.min("load_date").alias("first_day"), F.min("line_id").alias("first_seen"),
         F.min_by("country", F.col("line_id")).alias("Country"),
     )
     new = members.join(stored, members["customer_id"].eqNullSafe(stored["CustomerID"]), "left_anti")
-    top = stored.agg(F.max("CustomerKey")).first()[0] or 0
+    top, before = stored.agg(F.coalesce(F.max("CustomerKey"), F.lit(0)), F.count(F.lit(1))).first()
     keyed = dense_keys(new, ["first_day", "first_seen"], "_k")
     added = keyed.select(
         (F.col("_k") + F.lit(top)).cast("int").alias("CustomerKey"), F.col("customer_id").alias("CustomerID"),
         F.lit(None).cast("string").alias("CustomerName"), "Country",
     )
-    added.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("CustomerKey") > top).count()
+    return gold.write_table(stored.unionByName(added), base, INCREMENTAL_CUSTOMERS) - before
 
 
 def dimension_upsert(spark: SparkSession, folder: str, base: str | None = None,
@@ -132,14 +135,15 @@ def dimension_upsert(spark: SparkSession, folder: str, base: str | None = None,
     """Customer dimension built from days before ``split``, then merged with
     the later load dates in ascending order, ``dates_per_merge`` at a time."""
     base = base or scratch_path(spark, "gold")
-    path = f"{base}/Dim_Customer_incremental"
     silver = silver_invoices(invoice_lines(spark, folder)).persist()
-    dimensions.dim_customer(silver.where(F.col("load_date") < F.lit(split))).write.mode("overwrite").parquet(path)
+    first = dimensions.dim_customer(silver.where(F.col("load_date") < F.lit(split)))
+    gold.write_table(first, base, INCREMENTAL_CUSTOMERS, gold.GOLD_SCHEMAS["Dim_Customer"])
     later = silver.where(F.col("load_date") >= F.lit(split))
     days = sorted(r["load_date"] for r in later.select("load_date").distinct().collect())
     for i in range(0, len(days), dates_per_merge):
-        merge_customers(spark, path, later.where(F.col("load_date").isin(days[i:i + dates_per_merge])))
-    return spark.read.parquet(path)
+        merge_customers(spark, base, later.where(F.col("load_date").isin(days[i:i + dates_per_merge])))
+    silver.unpersist()
+    return gold.read_stored(spark, base, INCREMENTAL_CUSTOMERS)
 
 
 def pii_token(secret: str, column: str = "customer_id"):
@@ -150,11 +154,26 @@ def pii_token(secret: str, column: str = "customer_id"):
     return F.translate(digest, "0123456789", "ghijklmnop")
 
 
+def kept_secret(spark: SparkSession, path: str) -> str:
+    """The secret stored at ``path``; the first call stores a random one."""
+    try:
+        kept = spark.read.schema("secret string").parquet(path).first()
+    except AnalysisException:
+        kept = None
+    if kept is None:
+        spark.createDataFrame([(token_hex(32),)], "secret string").write.mode("append").parquet(path)
+        kept = spark.read.schema("secret string").parquet(path).first()
+    return kept["secret"]
+
+
 def pii_split(spark: SparkSession, folder: str, base: str | None = None, secret: str | None = None) -> DataFrame:
     """Write public silver with customer tokens instead of ids, and the
-    restricted id-to-token table separately; returns the restricted table."""
+    restricted id-to-token table separately; returns the restricted table.
+
+    The secret comes from the argument or the session's setting. Without either, a
+    random one is kept beside the restricted table, to be guarded like it."""
     base = base or scratch_path(spark, "pii")
-    secret = secret or spark.conf.get(PII_SECRET_CONF, "starmart-development-secret")
+    secret = secret or spark.conf.get(PII_SECRET_CONF, None) or kept_secret(spark, f"{base}/customer_ids_secret")
     silver = silver_invoices(invoice_lines(spark, folder))
     token = pii_token(secret)
     public = silver.withColumn("customer_token", token).drop("customer_id")

@@ -89,9 +89,11 @@ def test_dimension_upsert_keeps_keys_and_matches_full_build(spark, workdir):
     merged = gold_jobs.dimension_upsert(spark, folder, workdir, dates_per_merge=5)
     full = dimensions.dim_customer(silver_invoices(invoice_lines(spark, folder)))
     assert _rows(merged, "CustomerKey") == _rows(full, "CustomerKey")
-    path = f"{workdir}/Dim_Customer_incremental"
     silver = silver_invoices(invoice_lines(spark, folder))
-    assert gold_jobs.merge_customers(spark, path, silver.where(F.col("load_date") >= dt.date(2011, 1, 1))) == 0
+    # A later snapshot whose write broke off: some rows, no success marker.
+    broken = f"{workdir}/{gold_jobs.INCREMENTAL_CUSTOMERS}/version={2**62}"
+    full.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(broken)
+    assert gold_jobs.merge_customers(spark, workdir, silver.where(F.col("load_date") >= dt.date(2011, 1, 1))) == 0
     last_days = sorted(r["load_date"] for r in silver.select("load_date").distinct().collect())[-8:]
     daily = gold_jobs.dimension_upsert(spark, folder, f"{workdir}/daily", split=last_days[0], dates_per_merge=1)
     assert _rows(daily, "CustomerKey") == _rows(full, "CustomerKey")
@@ -110,3 +112,9 @@ def test_pii_split_laws(spark, workdir):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     other = gold_jobs.pii_split(spark, folder, f"{workdir}/other", secret="another-made-up-secret")
     assert set(r["customer_token"] for r in other.collect()).isdisjoint(tokens)
+
+
+def test_pii_split_keeps_a_random_secret(spark, workdir):
+    folder = data_dir("odd")
+    tokens = [sorted(map(tuple, gold_jobs.pii_split(spark, folder, f"{workdir}/{base}").collect())) for base in "aab"]
+    assert tokens[0] == tokens[1] != tokens[2]
