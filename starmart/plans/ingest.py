@@ -49,6 +49,11 @@ def land_bronze(spark: SparkSession, folder: str, path: str | None = None) -> Da
     return layers.land_bronze(csv_ingest(spark, folder), path)
 
 
+def land_csv_files(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Land the CSV files below ``source`` as bronze by load date; rows stored per date."""
+    return layers.land_bronze(csv_files.read_folder(spark, source), path)
+
+
 def latest_day_with_records(lines: DataFrame) -> dt.date:
     """The latest load date whose files hold at least one data record: a line after the
     header that isn't empty."""

@@ -3,10 +3,10 @@
 A file arrives as rows of ``(line_id, file_name, line_no, load_date, raw)``;
 line 1 is the header. Records are rebuilt with Spark expressions only:
 
-* a line starts a new record when the number of double quotes before it in
-  its file is even (a quoted field may span lines); the running quote count is
-  computed in blocks of lines, so one very large file is still spread over
-  many tasks;
+* a line starts a new record unless a quoted field is still open before it. Only a
+  quote at the start of a field opens one; others are text (``LAMP 7" TALL``). Which
+  lines begin inside a field is worked out in blocks of lines, so one very large
+  file is still spread over many tasks;
 * the lines of each record are joined with newlines and the record is split
   into fields by a regular expression that honours quoting, commas inside
   quotes and doubled quotes;
@@ -17,11 +17,10 @@ line 1 is the header. Records are rebuilt with Spark expressions only:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import NA_TOKENS, SOURCE_COLUMNS
-from starmart.operators.sequence import running_sums
 
 CHARSET = "ISO-8859-1"
 FIELDS = len(SOURCE_COLUMNS)
@@ -31,30 +30,68 @@ BLOCK_LINES = 1 << 16
 # either a quoted field (doubled quotes inside) or an unquoted run.
 _FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
+# Whole fields, then a quoted field that the line does not close.
+_LEFT_OPEN = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+)?,)*+"[^"]*+(?:""[^"]*+)*+\z'
+
 
 def decoded_lines(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
     """Physical lines with their text decoded (Latin-1 maps each byte to one
-    character) and the number of double quotes each holds."""
+    character), and whether a quoted field is open after the line if none was open
+    before it (``opens``) or if one was (``stays``)."""
     text = F.decode(F.col("raw"), charset)
-    return lines.select(
-        "line_id", "file_name", "line_no", "load_date", text.alias("text"),
-    ).withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+    return lines.select("line_id", "file_name", "line_no", "load_date", text.alias("text")).withColumns({
+        "opens": F.col("text").rlike(_LEFT_OPEN),
+        "stays": F.concat(F.lit('"'), "text").rlike(_LEFT_OPEN),
+    })
+
+
+def _quoted_before(df: DataFrame, by, order: str) -> DataFrame:
+    """Add whether each row begins inside a quoted field: ``quoted_0`` if its group begins
+    outside one, ``quoted_1`` if it begins inside.
+
+    A row with equal ``opens`` and ``stays`` settles the state, whatever was before. After
+    the last such row only the number of rows that turn it round counts."""
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.coalesce(F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(before), F.lit(0))
+    settled = F.when(F.col("opens") == F.col("stays"), (F.col("opens").cast("int") + F.col("_turns")) % 2)
+    df = df.withColumn("_turns", turns).withColumn("_settled", settled)
+    df = df.withColumn("_settled", F.last("_settled", ignorenulls=True).over(before))
+    return df.withColumns({
+        f"quoted_{start}": (F.coalesce("_settled", F.lit(start)) + F.col("_turns")) % 2 == 1 for start in (0, 1)
+    }).drop("_turns", "_settled")
 
 
 def record_lines(lines: DataFrame, charset: str = CHARSET, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Data lines tagged with ``record``, the ordinal of the record they belong
     to within their file. Empty lines outside quotes and the header belong to
-    no record."""
-    decoded = decoded_lines(lines, charset)
-    block = F.floor(F.col("line_no") / F.lit(block_lines))
-    with_quotes = running_sums(decoded, ["file_name"], ["line_no"], ["quotes"], block, inclusive=False)
-    inside = (F.col("quotes_running") % 2) == 1
-    flagged = with_quotes.withColumns({
-        "continues": inside,
-        "starts": (~inside & (F.col("line_no") > 1) & (F.col("text") != "")).cast("int"),
-    }).where(F.col("continues") | (F.col("starts") == 1))
-    numbered = running_sums(flagged, ["file_name"], ["line_no"], ["starts"], block, inclusive=True)
-    return numbered.where(F.col("starts_running") > 0).withColumnRenamed("starts_running", "record")
+    no record.
+
+    Each block of lines is numbered for both states that it may begin in. A summary
+    with one row per block then tells which of the two holds."""
+    block = ["file_name", "block"]
+    decoded = decoded_lines(lines, charset).withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    upto = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = (F.col("line_no") > 1) & (F.col("text") != "")
+    numbered = _quoted_before(decoded, block, "line_no").withColumns({
+        f"records_{start}": F.count_if(data & ~F.col(f"quoted_{start}")).over(upto) for start in (0, 1)})
+    after = [F.when(F.col(f"quoted_{start}"), F.col("stays")).otherwise(F.col("opens")) for start in (0, 1)]
+    ends = numbered.groupBy(*block).agg(F.max_by(
+        F.struct(after[0].alias("opens"), after[1].alias("stays"), "records_0", "records_1"), "line_no").alias("end"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.when(F.col("quoted_0"), F.col("records_1")).otherwise(F.col("records_0"))
+    begins = _quoted_before(ends.select(*block, "end.*"), ["file_name"], "block").select(
+        *block, F.col("quoted_0").alias("begins_quoted"), F.coalesce(F.sum(held).over(earlier), F.lit(0)).alias("records_before"))
+    tagged = numbered.join(begins, block).withColumns({
+        "continues": F.when(F.col("begins_quoted"), F.col("quoted_1")).otherwise(F.col("quoted_0")),
+        "record": F.col("records_before") + F.when(F.col("begins_quoted"), F.col("records_1")).otherwise(F.col("records_0")),
+    })
+    return tagged.where((F.col("continues") | data) & (F.col("record") > 0)).select(
+        "line_id", "file_name", "line_no", "load_date", "text", "record")
+
+
+def _known(value: Column) -> Column:
+    """A field's text, or null for a missing-value token."""
+    return F.when(~value.isin(*NA_TOKENS), value)
 
 
 def split_fields(record_text: Column) -> Column:
@@ -65,8 +102,7 @@ def split_fields(record_text: Column) -> Column:
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(quoted, inner).otherwise(f)
-        return F.when(value.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(value)
+        return _known(F.when(quoted, inner).otherwise(f))
 
     return F.transform(raw_fields, unquote)
 
@@ -136,12 +172,36 @@ def empty_files(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
     return file_list(lines).join(with_records, "file_name", "left_anti").select("file_name", "load_date")
 
 
-def csv_records(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
-    """Text records of every accepted file, under the invoice line column names."""
-    records = parsed_records(lines, charset)
+def _accepted(records: DataFrame) -> DataFrame:
+    """The fields as columns, without the files that have an over-long record."""
     bad = records.where(F.col("n_fields") > FIELDS).select("file_name").distinct()
     accepted = records.join(bad, "file_name", "left_anti")
     return accepted.select(
         "line_id", "file_name", "load_date",
         *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(SOURCE_COLUMNS)],
     )
+
+
+def csv_records(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
+    """Text records of every accepted file, under the invoice line column names."""
+    return _accepted(parsed_records(lines, charset))
+
+
+def read_folder(spark: SparkSession, path: str, charset: str = CHARSET, load_date: Column | None = None) -> DataFrame:
+    """Text records of the CSV files under ``path``, like :func:`csv_records`.
+
+    Spark's CSV reader parses each file in one task, since quoted fields may span
+    lines. ``load_date`` may use ``file_name``; by default it is the year, month and day
+    (eight digits) in that name. ``line_id`` is unique and grows within a file; it is
+    numbered anew in each call, so land the records before adding further files."""
+    schema = ", ".join(f"`{c}` string" for c in (*SOURCE_COLUMNS, "_malformed"))
+    if load_date is None:
+        load_date = F.try_to_timestamp(F.regexp_extract("file_name", r"\d{8}", 0), F.lit("yyyyMMdd")).cast("date")
+    fields = F.when(F.col("_malformed").isNull(), F.array(*[_known(F.col(c)) for c in SOURCE_COLUMNS]))
+    records = (
+        spark.read.schema(schema).option("header", True).option("multiLine", True)
+        .option("encoding", charset).option("escape", '"').option("columnNameOfCorruptRecord", "_malformed").csv(path)
+        .select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
+                fields.otherwise(split_fields(F.col("_malformed"))).alias("fields"))
+    )
+    return _accepted(records.withColumns({"load_date": load_date, "n_fields": F.size("fields")}))
