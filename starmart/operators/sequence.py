@@ -10,8 +10,6 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,20 +20,12 @@ _BLOCK = "_block"
 INT_MAX = 2**31 - 1
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
+def _in_blocks(df: DataFrame, by, block: Column) -> DataFrame:
+    """Add the row's group as ``_group``, and the group with its block as ``_block``.
 
-def _join_block_summary(df, summary, by, extra_cols):
-    """Join a per-(group, block) summary back to rows, null-safe on the group."""
-    keys = [*by, _BLOCK]
-    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in keys], *extra_cols)
-    cond = reduce(
-        lambda a, b: a & b,
-        [df[c].eqNullSafe(renamed[f"_s_{c}"]) for c in keys],
-    )
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_s_{c}" for c in keys])
+    Structs are equal where their fields are equal or both null. A plain join on
+    them thus matches null groups too, and reuses the partitioning of a window."""
+    return df.withColumn("_group", F.struct(*by)).withColumn(_BLOCK, F.struct("_group", block.alias("block")))
 
 
 def running_sums(df: DataFrame, by, order, values, block: Column, inclusive=True) -> DataFrame:
@@ -45,25 +35,25 @@ def running_sums(df: DataFrame, by, order, values, block: Column, inclusive=True
     ``block`` must be non-decreasing in ``order`` within a group.
     """
     by, order, values = list(by), list(order), list(values)
-    df = df.withColumn(_BLOCK, block)
+    df = _in_blocks(df, by, block)
     frame_end = Window.currentRow if inclusive else -1
     w = (
-        Window.partitionBy(*by, _BLOCK)
+        Window.partitionBy(_BLOCK)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     within = df.select(
         "*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"_in_{v}") for v in values]
     )
-    totals = df.groupBy(*by, _BLOCK).agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    wb = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy("_group", _BLOCK).agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
+    wb = Window.partitionBy("_group").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(
-        *by, _BLOCK,
+        _BLOCK,
         *[F.coalesce(F.sum(f"_bt_{v}").over(wb), F.lit(0)).alias(f"_carry_{v}") for v in values],
     )
-    out = _join_block_summary(within, carries, by, [f"_carry_{v}" for v in values])
+    out = within.join(carries, _BLOCK, "left")
     out = out.withColumns({f"{v}_running": F.col(f"_in_{v}") + F.col(f"_carry_{v}") for v in values})
-    return out.drop(_BLOCK, *[f"_in_{v}" for v in values], *[f"_carry_{v}" for v in values])
+    return out.drop("_group", _BLOCK, *[f"_in_{v}" for v in values], *[f"_carry_{v}" for v in values])
 
 
 def neighbour_values(df: DataFrame, by, order, values, block: Column, direction="previous",
@@ -79,10 +69,10 @@ def neighbour_values(df: DataFrame, by, order, values, block: Column, direction=
     prefix = prefix if prefix is not None else f"{direction}_"
     previous = direction == "previous"
     eligible = among if among is not None else F.lit(True)
-    df = df.withColumn(_BLOCK, block).withColumn("_eligible", eligible)
+    df = _in_blocks(df, by, block).withColumn("_eligible", eligible)
     payload = F.struct(F.lit(True).alias("exists"), *[F.col(v).alias(v) for v in values])
     candidate = F.when(F.col("_eligible"), payload)
-    w = Window.partitionBy(*by, _BLOCK).orderBy(*order)
+    w = Window.partitionBy(_BLOCK).orderBy(*order)
     if previous:
         near = F.last(candidate, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     else:
@@ -90,21 +80,21 @@ def neighbour_values(df: DataFrame, by, order, values, block: Column, direction=
     within = df.withColumn("_nb", near)
     key = F.when(F.col("_eligible"), F.struct(*[F.col(c) for c in order]))
     pick = F.max_by if previous else F.min_by
-    edge = df.groupBy(*by, _BLOCK).agg(pick(payload, key).alias("_edge"))
-    wb = Window.partitionBy(*by).orderBy(_BLOCK)
+    edge = df.groupBy("_group", _BLOCK).agg(pick(payload, key).alias("_edge"))
+    wb = Window.partitionBy("_group").orderBy(_BLOCK)
     if previous:
         carry = F.last("_edge", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
     else:
         carry = F.first("_edge", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))
-    carries = edge.select(*by, _BLOCK, carry.alias("_carry"))
-    out = _join_block_summary(within, carries, by, ["_carry"])
+    carries = edge.select(_BLOCK, carry.alias("_carry"))
+    out = within.join(carries, _BLOCK, "left")
     chosen = F.when(F.col("_nb").isNotNull(), F.col("_nb")).otherwise(F.col("_carry"))
     out = out.withColumn("_chosen", chosen)
     out = out.withColumns({
         f"{prefix}exists": F.coalesce(F.col("_chosen.exists"), F.lit(False)),
         **{f"{prefix}{v}": F.col(f"_chosen.{v}") for v in values},
     })
-    return out.drop(_BLOCK, "_nb", "_carry", "_chosen", "_eligible")
+    return out.drop("_group", _BLOCK, "_nb", "_carry", "_chosen", "_eligible")
 
 
 def dense_keys(df: DataFrame, order, name: str, partitions: int | None = None) -> DataFrame:
