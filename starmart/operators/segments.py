@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.analytics import time_block
-from starmart.operators.sequence import neighbour_values
+from starmart.operators.sequence import neighbour_values, running_sums
+from starmart.session import reliable_checkpoint
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
 
@@ -69,30 +73,77 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"), "distance")
 
 
+_EVENT = ["line_id", "invoice", "customer_id", "stock_code", "quantity", "invoice_date"]
+_BOUGHT = ["line_id", "invoice", "invoice_date", "quantity"]
+
+
+def _reversed_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cancellation with the latest earlier purchase that still has enough units.
+    Rows come in order of customer, product and time; only the open purchases of one
+    customer and product are held."""
+    group, held = None, []
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if group != (row["customer_id"], row["stock_code"]):
+                group, held = (row["customer_id"], row["stock_code"]), []
+            if not row["is_cancel"]:
+                held.append(row)
+                continue
+            at = next((i for i in reversed(range(len(held))) if held[i]["units"] >= row["units"]), None)
+            found.append({c: row[c] for c in _EVENT} | {f"purchase_{c}": None if at is None else held[at][c] for c in _BOUGHT})
+            if at is not None:
+                held[at]["units"] -= row["units"]
+                if held[at]["units"] < row["least"]:
+                    del held[at]
+        types = [(c, batch.schema.field(c).type) for c in _EVENT] + [(f"purchase_{c}", batch.schema.field(c).type) for c in _BOUGHT]
+        yield pa.RecordBatch.from_pylist(found, pa.schema(types))
+
+
 def cancellation_matches(typed: DataFrame) -> DataFrame:
-    """Link each cancellation line (invoice starting with C, negative
-    quantity) to the latest earlier purchase of the same product by the same
-    named customer; cancellations without one keep null purchase fields.
+    """Link each cancellation line (invoice starting with C, negative quantity) to the
+    purchase it reverses: an earlier one of the same product by the same named
+    customer. Cancellations without one keep null purchase fields.
+
+    Purchases of exactly the cancelled quantity come first: cancellations close them
+    like brackets, the latest open one first, and each is reversed once. The other
+    cancellations take the latest remaining purchase with enough units left, so no
+    purchase is reversed for more than it had.
 
-    Purchases and cancellations are merged into one time-ordered sequence per
-    (customer, product) and each cancellation looks back for the nearest
-    purchase, in hourly blocks, so no pairs are formed.
+    Brackets are matched by depth. A cancellation and its purchase have the same
+    running balance of purchases and cancellations, with no other line of that
+    balance between them; both steps run in hourly blocks.
     """
     named = typed.where(F.col("customer_id").isNotNull())
-    purchases = named.where("ok_measures").withColumn("is_cancel", F.lit(False))
-    cancels = named.where(F.col("invoice").startswith("C") & (F.col("quantity") < 0)).withColumn(
-        "is_cancel", F.lit(True))
-    cols = ["line_id", "invoice", "customer_id", "stock_code", "quantity", "invoice_date", "is_cancel"]
-    events = purchases.select(*cols).unionByName(cancels.select(*cols))
+    purchases = named.where("ok_measures").select(*_EVENT, F.lit(False).alias("is_cancel"))
+    cancels = named.where(F.col("invoice").startswith("C") & (F.col("quantity") < 0)).select(*_EVENT, F.lit(True).alias("is_cancel"))
+    events = purchases.unionByName(cancels).withColumns({
+        "units": F.abs("quantity"), "step": F.when(F.col("is_cancel"), -1).otherwise(1)})
     order = ["invoice_date", "is_cancel", "line_id"]
-    looked = neighbour_values(
-        events, ["customer_id", "stock_code"], order, ["line_id", "invoice", "invoice_date", "quantity"],
-        time_block(), direction="previous", prefix="purchase_", among=~F.col("is_cancel"),
+    same = ["customer_id", "stock_code", "units"]
+    depth = running_sums(events, same, order, ["step"], time_block()).withColumn(
+        "depth", F.col("step_running") + F.col("is_cancel").cast("int"))
+    looked = neighbour_values(depth, [*same, "depth"], order, [*_BOUGHT, "is_cancel"], time_block(), prefix="purchase_")
+    closes = F.col("is_cancel") & F.col("purchase_exists") & ~F.col("purchase_is_cancel")
+    looked = reliable_checkpoint(looked.withColumn("exact", closes))
+
+    exact = looked.where("exact")
+    open_cancels = looked.where("is_cancel and not exact")
+    least = open_cancels.groupBy("customer_id", F.col("stock_code").alias("_code")).agg(F.min("units").alias("least"))
+    unclaimed = looked.where("not is_cancel").join(exact.select(F.col("purchase_line_id").alias("line_id")), "line_id", "left_anti")
+    rest = unclaimed.select(*_EVENT, "units", "is_cancel").unionByName(open_cancels.select(*_EVENT, "units", "is_cancel"))
+    rest = rest.join(least.withColumnRenamed("customer_id", "_customer"), F.col("customer_id").eqNullSafe(F.col("_customer"))
+                     & F.col("stock_code").eqNullSafe(F.col("_code")) & (F.col("units") >= F.col("least")))
+    columns = [*_EVENT, *[f"purchase_{c}" for c in _BOUGHT]]
+    kinds = ", ".join(f"{c} {looked.schema[c].dataType.simpleString()}" for c in columns)
+    in_part = (
+        rest.select(*_EVENT, "units", "is_cancel", "least").repartition("customer_id", "stock_code")
+        .sortWithinPartitions("customer_id", "stock_code", *order).mapInArrow(_reversed_in_part, kinds)
     )
-    return looked.where("is_cancel").select(
+    return exact.select(*columns).unionByName(in_part).select(
         F.col("line_id").alias("cancel_line_id"), F.col("invoice").alias("cancel_invoice"),
         "customer_id", "stock_code", F.col("quantity").alias("cancel_quantity"),
         F.col("invoice_date").alias("cancel_time"),
         "purchase_line_id", "purchase_invoice", F.col("purchase_invoice_date").alias("purchase_time"),
-        "purchase_quantity", F.col("purchase_exists").alias("matched"),
+        "purchase_quantity", F.col("purchase_line_id").isNotNull().alias("matched"),
     )

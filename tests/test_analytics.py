@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import line_total
-from starmart.operators import analytics
+from starmart.operators import analytics, segments
 from starmart.operators.cleaning import dedup_groups, silver_invoices, staged_lines, typed_groups
 from starmart.operators.segments import FEATURES, kmeans_segments, rfm_features
 from starmart.plans import analytics as jobs
@@ -115,18 +116,29 @@ def test_kmeans_segments_are_converged(spark):
         assert abs(r["distance"] - dists[r["segment"]]) <= 1e-9
 
 
-def test_cancellations_link_to_latest_earlier_purchase(spark):
+def test_cancellations_reverse_purchases_with_enough_units(spark):
+    # Made-up sales of one customer: (line, invoice, product, quantity, hour).
+    sales = [
+        (1, "1", "MUG", 12, 0), (2, "2", "MUG", 6, 1), (3, "3", "MUG", 3, 2),
+        (4, "C4", "MUG", -6, 3), (5, "C5", "MUG", -5, 4), (6, "C6", "MUG", -7, 5), (7, "C7", "MUG", -6, 6),
+        (10, "C10", "LAMP", -1, 0), (11, "11", "LAMP", 1, 1), (12, "12", "LAMP", 1, 2), (13, "C13", "LAMP", -1, 3),
+        (14, "C14", "LAMP", -1, 4), (15, "C15", "LAMP", -1, 5), (20, "20", None, 2, 0), (21, "C21", None, -1, 1),
+    ]
+    start = dt.datetime(2010, 1, 1)
+    rows = [(i, inv, "c1", code, float(q), start + dt.timedelta(hours=h), q > 0) for i, inv, code, q, h in sales]
+    typed = spark.createDataFrame(rows, "line_id long, invoice string, customer_id string, stock_code string, quantity double, invoice_date timestamp_ntz, ok_measures boolean")
+    got = {r["cancel_line_id"]: r["purchase_line_id"] for r in segments.cancellation_matches(typed).collect()}
+    assert got == {4: 2, 5: 1, 6: 1, 7: None, 10: None, 13: 12, 14: 11, 15: None, 21: 20}
+
+
+def test_no_purchase_is_reversed_beyond_its_units(spark):
     typed = typed_groups(dedup_groups(staged_lines(invoice_lines(spark, data_dir("sf0.01")))))
-    got = {r["cancel_line_id"]: r["purchase_line_id"] for r in
-           __import__("starmart.operators.segments", fromlist=["x"]).cancellation_matches(typed).collect()}
-    rows = typed.where(F.col("customer_id").isNotNull()).collect()
-    purchases = {}
-    for r in rows:
-        if r["ok_measures"]:
-            purchases.setdefault((r["customer_id"], r["stock_code"]), []).append((r["invoice_date"], r["line_id"]))
-    expected = {}
-    for r in rows:
-        if r["invoice"] is not None and r["invoice"].startswith("C") and r["quantity"] is not None and r["quantity"] < 0:
-            earlier = [p for p in purchases.get((r["customer_id"], r["stock_code"]), []) if p[0] <= r["invoice_date"]]
-            expected[r["line_id"]] = max(earlier)[1] if earlier else None
-    assert got == expected
+    found = segments.cancellation_matches(typed).collect()
+    cancels = typed.where("customer_id is not null and startswith(invoice, 'C') and quantity < 0")
+    assert sorted(r["cancel_line_id"] for r in found) == sorted(r["line_id"] for r in cancels.select("line_id").collect())
+    left = {}
+    for r in found:
+        if r["matched"]:
+            assert r["purchase_time"] <= r["cancel_time"]
+            left[r["purchase_line_id"]] = left.get(r["purchase_line_id"], r["purchase_quantity"]) + r["cancel_quantity"]
+    assert left and min(left.values()) >= 0
