@@ -3,7 +3,7 @@
 Sources are folders of Parquet files that arrive over time (one trigger reads
 ``files_per_trigger`` files, so a file is never split between micro-batches).
 Every sink is idempotent per micro-batch: a batch writes only its own
-partitions (``batch_id`` or the files it carries) with dynamic overwrite, so
+partitions (``batch_id``) with dynamic overwrite, so
 a batch replayed after a failure rewrites the same rows instead of adding
 them again, and the checkpoint makes a restart resume where it stopped.
 """
@@ -20,6 +20,9 @@ from starmart.operators.cleaning import silver_invoices
 from starmart.operators.quality import quality_counts
 from starmart.sources import csv_files
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 INVOICE_LINES_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType()), T.StructField("load_date", T.DateType())]
     + [T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS]
@@ -42,9 +45,11 @@ def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, files
             .parquet(folder))
 
 
-def write_batch_partitions(df: DataFrame, path: str, partitions) -> None:
-    """Replace exactly the partitions this micro-batch produces."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_batch(df: DataFrame, batch_id: int, path: str, partitions=()) -> None:
+    """Store a micro-batch in partitions of its own (below ``partitions``), replacing those
+    that an earlier attempt left. Each partition is written by a few tasks."""
+    partitions = [*partitions, "batch_id"]
+    (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partitions).parquet(path))
 
 
@@ -56,40 +61,48 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
 
 def stream_bronze_ingest(stream: DataFrame, bronze: str, checkpoint: str) -> None:
     """Parse each arriving batch of whole CSV files and land its records in
-    bronze, partitioned by load date and file; rejected files land nothing."""
+    bronze, partitioned by load date and batch; rejected files land nothing."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        records = csv_files.csv_records(batch)
-        write_batch_partitions(records, bronze, ["load_date", "file_name"])
+        write_batch(csv_files.csv_records(batch), batch_id, bronze, ["load_date"])
 
     run_to_end(stream.writeStream.foreachBatch(land), checkpoint)
 
 
 def read_stream_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """The bronze table written by :func:`stream_bronze_ingest`."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze).select(*BRONZE_SCHEMA.names)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The smallest ``line_id`` of each key, with its load date."""
+    return lines.groupBy("line_hash").agg(
+        F.min("line_id").alias("line_id"), F.min_by("load_date", F.col("line_id")).alias("load_date"))
 
 
 def stream_dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Keep, per distinct eight-field line, the smallest ``line_id`` seen so
     far. The running minimum lives in the stream's state store (kept across
-    restarts by the checkpoint); each batch writes the keys it updated."""
-    firsts = stream.groupBy(*SOURCE_COLUMNS).agg(
-        F.min("line_id").alias("line_id"), F.min_by("load_date", F.col("line_id")).alias("load_date")
-    )
+    restarts by the checkpoint) under a hash of the fields; each batch writes the keys
+    it updated. The state grows with the distinct lines, so it is held in RocksDB,
+    which spills to disk."""
+    # JSON leaves null fields out, so they differ from empty ones.
+    keyed = stream.withColumn("line_hash", F.unhex(F.sha2(F.to_json(F.struct(*SOURCE_COLUMNS)), 256)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partitions(batch.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+        write_batch(batch, batch_id, out)
 
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_to_end(_first_lines(keyed).writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def read_stream_dedup(spark: SparkSession, out: str) -> DataFrame:
     """Passed lines: the final minimum ``line_id`` of every key."""
-    emitted = spark.read.parquet(out)
-    final = emitted.groupBy(*SOURCE_COLUMNS).agg(
-        F.min("line_id").alias("line_id"), F.min_by("load_date", F.col("line_id")).alias("load_date")
-    )
-    return final.select("line_id", "load_date")
+    return _first_lines(spark.read.parquet(out)).select("line_id", "load_date")
 
 
 def stream_daily_revenue(stream: DataFrame, out: str, checkpoint: str, max_lateness_days: int = 2) -> None:
@@ -103,7 +116,7 @@ def stream_daily_revenue(stream: DataFrame, out: str, checkpoint: str, max_laten
         per_day = tagged.groupBy(F.to_date("invoice_date").alias("day"), "late").agg(
             total(line_value()).alias("revenue"), F.count(F.lit(1)).alias("lines")
         )
-        write_batch_partitions(per_day.withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+        write_batch(per_day, batch_id, out)
 
     run_to_end(stream.writeStream.foreachBatch(store), checkpoint)
 
@@ -125,8 +138,7 @@ def read_late_lines(spark: SparkSession, out: str) -> DataFrame:
 def stream_quality_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Store the cleaning counts of each arriving batch of whole load dates."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        counts = quality_counts(batch).withColumn("batch_id", F.lit(batch_id))
-        write_batch_partitions(counts, out, ["batch_id"])
+        write_batch(quality_counts(batch), batch_id, out)
 
     run_to_end(stream.writeStream.foreachBatch(store), checkpoint)
 
