@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MONTH_FIRST = r"^(0?[1-9]|1[0-2])/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
 DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
 ISO = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# Each pattern with its rewriting to year-month-day order; the first match counts.
+LAYOUTS = ((MONTH_FIRST, "$3-$1-$2 $4:$5$6"), (DAY_FIRST, "$3-$2-$1 $4:$5$6"), (ISO, "$0"))
 
 # A number: optional sign, digits with an optional point and fraction (or a
 # point and fraction alone), then an optional exponent.
@@ -28,16 +30,12 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_invoice_timestamp(c) -> Column:
-    """Sale-time text to ``timestamp_ntz``. Slash dates are rewritten to
-    year-month-day order and cast; the cast rejects impossible calendar values
-    (February 30, hour 24, second 60), and any other text gives null."""
+def parse_invoice_timestamp(c, layouts=LAYOUTS) -> Column:
+    """Sale-time text to ``timestamp_ntz``. The text is rewritten to year-month-day order
+    by the first of ``layouts`` that it matches, and cast; the cast rejects impossible
+    calendar values (February 30, hour 24, second 60), and any other text gives null."""
     t = F.trim(_as_column(c))
-    iso_text = (
-        F.when(t.rlike(MONTH_FIRST), F.regexp_replace(t, MONTH_FIRST, "$3-$1-$2 $4:$5$6"))
-        .when(t.rlike(DAY_FIRST), F.regexp_replace(t, DAY_FIRST, "$3-$2-$1 $4:$5$6"))
-        .when(t.rlike(ISO), t)
-    )
+    iso_text = F.coalesce(*[F.when(t.rlike(pattern), F.regexp_replace(t, pattern, order)) for pattern, order in layouts])
     return iso_text.try_cast("timestamp_ntz")
 
 

@@ -127,6 +127,13 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
     return reader.parquet(target)
 
 
+def register_views(spark: SparkSession, base: str) -> None:
+    """Make the newest snapshots of the warehouse's tables available to SQL under their
+    own names, for this session. Call it again after a load to see the new data."""
+    for name in GOLD_SCHEMAS:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+
+
 def create_empty_tables(spark: SparkSession, spec: DataFrame, base: str, only_missing: bool = False) -> DataFrame:
     """Write one zero-row typed table per spec table (replacing existing ones
     unless ``only_missing``) and return the resolved spec. The spec is

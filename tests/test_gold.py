@@ -64,6 +64,20 @@ def test_gold_scan_reads_stored_fact(spark, workdir):
     assert len(gold.snapshots(spark, workdir, "Dim_Customer")) == 2
 
 
+def test_stored_warehouse_answers_sql(spark, workdir):
+    from starmart.plans import warehouse
+    folder = data_dir("sf0.001")
+    gold_jobs.gold_scan(spark, folder, workdir)
+    gold.register_views(spark, workdir)
+    units = spark.sql("""SELECT ProductID, sum(Quantity) AS units FROM Fact_Invoice JOIN Dim_Product USING (ProductKey)
+                         GROUP BY ProductID ORDER BY units DESC, ProductID LIMIT 10""")
+    assert sorted(r["units"] for r in units.collect()) == sorted(r["TotalUnitsSold"] for r in warehouse.best_sellers(spark, folder).collect())
+    months = spark.sql("""SELECT Year, Month, sum(LineTotal) AS revenue FROM Fact_Invoice JOIN Dim_Date USING (DateKey)
+                          GROUP BY Year, Month ORDER BY revenue DESC LIMIT 3""")
+    expected = warehouse.top_revenue_months(spark, folder).collect()
+    assert [(r["Year"], r["Month"]) for r in months.collect()] == [(r["Year"], r["Month"]) for r in expected]
+
+
 def test_spec_resolution(spark):
     schemas = gold.declared_schemas(schema_spec(spark, data_dir("odd")))
     assert [f.name for f in schemas["Fact_Invoice"].fields] == [

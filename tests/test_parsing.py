@@ -44,6 +44,13 @@ def test_timestamps_parse_as_specified(spark):
     assert got == [e for _, e in TIMESTAMPS]
 
 
+def test_other_layouts_can_be_chosen(spark):
+    df = spark.createDataFrame([("1.2.2010 7:45",), ("12/1/2009 7:45",)], "t string")
+    dotted = (r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}:\d{2})\z", "$3-$2-$1 $4")
+    got = [r[0] for r in df.select(parse_invoice_timestamp("t", layouts=[dotted])).collect()]
+    assert got == [dt.datetime(2010, 2, 1, 7, 45), None]
+
+
 def test_timestamps_ignore_session_time_zone(spark):
     df = spark.createDataFrame([("3/14/2010 2:30",), ("3/28/2010 1:30",)], "t string")
     before = df.select(parse_invoice_timestamp("t")).collect()
