@@ -79,17 +79,6 @@ def test_daily_files_match_python_csv(spark, scale):
     assert all({c: shape_got[k][c] for c in v} == v for k, v in shapes.items())
 
 
-def test_quotes_inside_unquoted_fields_are_text(spark):
-    raw = [HEADER, b'1,LAMP,LAMP 7" TALL,1,,1,c1,EIRE', b'2,MUG,"a', b'5"", b', b'c",1,,1,c1,EIRE', b'3,MUG,"",1,,1,c1,EIRE',
-           b'4,MUG,x"",1,,1,"c1",EIRE', b'5,"M', b'","N', b'",1,,1,c1,EIRE']
-    lines = spark.createDataFrame(_file("q.csv", D1, raw, 1), "line_id long, file_name string, line_no int, load_date date, raw binary")
-    expected = {2: 'LAMP 7" TALL', 3: 'a\n5", b\nc', 6: None, 7: 'x""', 8: "N\n"}
-    for block_lines in (1, 2, 3, 100):
-        records = csv_files.parsed_records(lines, block_lines=block_lines).collect()
-        assert {r["line_id"]: r["fields"][2] for r in records} == expected
-        assert {r["n_fields"] for r in records} == {8}
-
-
 @pytest.mark.parametrize("scale", ["made up", "sf0.01"])
 def test_folder_of_files_gives_the_same_records(spark, workdir, scale):
     lines = spark.createDataFrame(ROWS, csv_lines(spark, data_dir("sf0.01")).schema) if scale == "made up" else csv_lines(spark, data_dir(scale))

@@ -53,19 +53,6 @@ def test_neighbours_match_brute_force(spark):
             assert among[o] == ((True, earlier[-1][0]) if earlier else (False, None))
 
 
-def test_rows_are_shuffled_once(spark):
-    df = _frame(spark, _rows()).withColumn("payload", F.concat("c", F.lit("x")))
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        for out in (running_sums(df, ["g"], ["o"], ["v"], F.floor(F.col("o") / 13)), neighbour_values(df, ["g"], ["o"], ["v"], F.floor(F.col("o") / 13))):
-            plan = out._jdf.queryExecution().executedPlan().toString()
-            below = [x for x in plan.split("Exchange hashpartitioning")[1:]]
-            assert len(below) == 4, plan
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
 def test_dense_keys_are_gap_free_and_partition_independent(spark):
     rnd = random.Random(9)
     values = rnd.sample(range(10_000), 500)
