@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 #: Texts whose new words are scored together, and words that a task remembers.
 ROWS, REMEMBERED = 256, 300_000
+#: The share of a language's labelled texts that sets its limit, and the bits per character
+#: that a text may cost beyond it: with one more bit each character is half as likely.
+USUAL, MARGIN = 0.95, 1.0
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACE = ord(" ")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -182,9 +185,10 @@ def fit(labelled: DataFrame, order: int = 4, sample_rows: int = 2000,
     """Learn a model for each value of ``lang`` from rows that have a text and a language.
 
     About ``sample_rows`` rows of each language are used, chosen by a hash of id and
-    text. Half of them give the counts. The other half calibrates: texts are rejected above
-    the middle between the highest cross-entropy of a correctly identified text and
-    that of letters drawn at random.
+    text. Half of them give the counts. The other half calibrates: texts are rejected if they
+    cost over ``MARGIN`` bits per character more than the ``USUAL`` share of correctly identified
+    texts of the language, so a few odd texts don't lift the limit. A language
+    with no text left to calibrate rejects only what costs more than random letters.
     The number of languages must be small; it is the number of models. Without any
     labelled text, nothing will be recognised."""
     spark = labelled.sparkSession
@@ -205,10 +209,11 @@ def fit(labelled: DataFrame, order: int = 4, sample_rows: int = 2000,
     followed = grams.where("k > 1").groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
     counts = whole.select("lang", "gram", "n").unionByName(followed).toPandas()
     model = CharacterModels.of(counts, languages, order)
-    found = sample.where("not fitted").select("lang", identify(spark, F.col("text"), model).alias("found"))
-    highest = {r["lang"]: r["high"] for r in found.where("lang = found.lang").groupBy("lang").agg(F.max("found.bits_per_char").alias("high")).collect()}
-    drawn = -np.log2(model.floor)
-    model.limits = np.array([max(high, (high + drawn) / 2) for high in (highest.get(x, drawn) for x in languages)])
+    held_back = sample.where("not fitted").join(F.broadcast(few), "lang", "left_anti")
+    found = held_back.select("lang", identify(spark, F.col("text"), model).alias("found"))
+    usual = found.where("lang = found.lang").groupBy("lang").agg(F.percentile("found.bits_per_char", F.lit(USUAL)).alias("bits"))
+    limits = {r["lang"]: r["bits"] + MARGIN for r in usual.collect()}
+    model.limits = np.array([limits.get(x, -np.log2(model.floor)) for x in languages])
     sample.unpersist()
     grams.unpersist()
     return model

@@ -175,6 +175,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["p"]["lang"] == "und" and not r["p"]["accepted"] and r["p"]["score"] == 0 for r in found if r["doc_id"] < 0)
 
 
+@pytest.mark.parametrize("unknown", ["es", "en"])
+def test_a_language_that_was_not_learned_is_rejected(spark, unknown):
+    docs = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "documents").where("text is not null")
+    # Made-up keys, labelled as each language: a few odd texts must not lift its limit.
+    odd = [(-i, hashlib.sha256(b"%d" % i).hexdigest() * 3, x) for i in range(1, 4) for x in {"de", "en", "es", "fr"} - {unknown}]
+    learned = docs.where(F.col("lang") != unknown).select("doc_id", "text", "lang")
+    model = language_id.fit(learned.unionByName(spark.createDataFrame(odd, "doc_id long, text string, lang string")))
+    found = docs.select("lang", language_id.identify(spark, F.col("text"), model)["accepted"].alias("accepted")).toPandas()
+    share = found.groupby(found["lang"] == unknown)["accepted"].mean()
+    assert share[True] < 0.02 and share[False] > 0.99
+
+
 def test_empty_tables_give_empty_results(spark, docs, model):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
