@@ -11,6 +11,10 @@ interleaving of all shards' suffixes is refined one preceding character at a tim
 After ``length`` refinements, suffixes that still share an interval have that long a
 common prefix. Suffixes that are alone in their interval leave early, so no text is
 sorted whole. The preceding characters are read from the regions themselves.
+
+A line that very many texts share gives one anchor a differing region in each of them.
+The strings of such a crowded anchor are spread by their hashes instead, so no task
+gathers an anchor whose regions grow with the corpus.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.anchors import anchor_runs
@@ -30,10 +34,13 @@ from starmart.llm.tables import texts_of, written
 
 #: Regions that a task compares before they are shuffled, and strings that are refined together.
 HELD_REGIONS, HELD_STRINGS = 500_000, 1_000_000
+#: Differing regions of an anchor that a task passes on under that anchor, and strings of
+#: an anchor that are compared in one task. Beyond either they are spread.
+ANCHOR_REGIONS, ANCHOR_STRINGS = 64, 20_000
 _GRAM = 32
 _REGION = "anchor long, digest long, doc_id long, start long, count long, kind int"
 _NAMES = ["anchor", "digest", "doc_id", "start", "count", "kind"]
-_NEW, _REPEATED, _UNCLEAR = 0, 1, 2
+_NEW, _REPEATED, _UNCLEAR, _CROWDED = 0, 1, 2, 3
 
 
 def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -50,15 +57,33 @@ def _firsts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, first
 
 
+def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc, start, count`` of the runs of consecutive places."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    opens = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)))[:len(doc)])
+    return doc[opens], start[opens], np.diff(opens, append=len(doc))
+
+
 def _regions(docs: DataFrame, length: int) -> DataFrame:
     """The regions of all texts. Those that repeat within a task are marked there, so a
-    region that is in very many texts reaches the shuffle a few times only."""
+    region that is in very many texts reaches the shuffle a few times only. So does an
+    anchor with very many differing regions: they are known to need comparing, and one
+    row tells the other tasks' regions so."""
 
     def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if parts:
             rows, first = _firsts(np.concatenate(parts, axis=1))
-            rows[0, ~first] = -1 - rows[2, ~first]  # spread by document; no anchor is negative
-            yield _batch([*rows, np.where(first, _NEW, _REPEATED).astype(np.int32)], _NAMES)
+            kind = np.where(first, _NEW, _REPEATED).astype(np.int32)
+            anchors, index, sizes = np.unique(rows[0, first], return_inverse=True, return_counts=True)
+            crowded = anchors[sizes > ANCHOR_REGIONS]
+            kind[np.flatnonzero(first)[sizes[index] > ANCHOR_REGIONS]] = _UNCLEAR
+            spread = kind != _NEW
+            rows[1, spread] = rows[0, spread]
+            rows[0, spread] = -1 - rows[2, spread]  # by document; no anchor is negative
+            yield _batch([*rows, kind], _NAMES)
+            if len(crowded):
+                yield _batch([crowded, *np.zeros((4, len(crowded)), np.int64), np.full(len(crowded), _CROWDED, np.int32)], _NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -80,7 +105,7 @@ def _regions(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _settled(regions: DataFrame) -> DataFrame:
-    """Repeated regions, and the first of each region whose anchor has several."""
+    """Repeated regions, and those to compare: the first of each region whose anchor has several."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((6, 0), np.int64)
@@ -91,12 +116,13 @@ def _settled(regions: DataFrame) -> DataFrame:
             if batch is not None and end:  # the last anchor may go on in the next batch
                 end = int(np.searchsorted(held[0], held[0, -1]))
             done, held = held[:, :end], held[:, end:]
-            known = done[5] == _REPEATED
-            rows, first = _firsts(done[:5, ~known])
+            known, spread = done[:5, done[5] == _REPEATED], done[:5, done[5] == _UNCLEAR]
+            spread[0] = spread[1]  # the anchor
+            rows, first = _firsts(done[:5, done[5] == _NEW])
             distinct = rows[:, first]
             _, index, sizes = np.unique(distinct[0], return_inverse=True, return_counts=True)
-            unclear = distinct[:, sizes[index] > 1]
-            parts = ((done[:5, known], _REPEATED), (rows[:, ~first], _REPEATED), (unclear, _UNCLEAR))
+            unclear = distinct[:, (sizes[index] > 1) | np.isin(distinct[0], done[0, done[5] == _CROWDED])]
+            parts = ((known, _REPEATED), (rows[:, ~first], _REPEATED), (unclear, _UNCLEAR), (spread, _UNCLEAR))
             for found, kind in parts:
                 if found.shape[1]:
                     yield _batch([*found, np.full(found.shape[1], kind, np.int32)], _NAMES)
@@ -127,19 +153,51 @@ def repeated_strings(text: np.ndarray, starts: np.ndarray, block: np.ndarray, le
     yield from np.split(index, np.flatnonzero(block[1:] != block[:-1]) + 1) if len(index) else ()
 
 
-def _compared(unclear: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, start, count)``: repeated string starts inside the unclear regions."""
-    wanted = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("regions"))
+def _pieces(unclear: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of the unclear regions. For crowded anchors there is a row for each string
+    instead, with its hash as ``digest``; those that repeat within a task are marked
+    there, so a string that is in very many texts reaches the next shuffle a few times only."""
+    crowded = unclear.groupBy("anchor").agg(F.sum("count").alias("n")).where(F.col("n") > ANCHOR_STRINGS)
+    crowded = written(crowded.select("anchor", F.lit(True).alias("crowded")), "crowded_anchors")
+    wanted = unclear.join(crowded, "anchor", "left").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "count", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("regions"))
+    names = [*_NAMES, "bytes"]
+
+    def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if parts:
+            rows, first = _firsts(np.concatenate(parts, axis=1))
+            new, (doc, start, count) = rows[:, first], _runs(*rows[2:4, ~first])
+            none = np.zeros(len(doc), np.int64)
+            for found, kind in ((new, _NEW), ((none, none, doc, start, count), _REPEATED)):
+                size = len(found[0])
+                yield _batch([*found, np.full(size, kind, np.int32), pa.nulls(size, pa.binary())], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
             for doc_id, text, regions in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2)):
                 rows = regions.values
                 anchor, start, count = (rows.field(i).to_numpy() for i in range(3))
-                pieces = [text[a:a + n + length - 1] for a, n in zip(start.tolist(), count.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(np.full(len(start), doc_id)), pa.array(start), pa.array(pieces, pa.binary())],
-                    ["anchor", "doc_id", "start", "bytes"])
+                many = rows.field(3).to_numpy(zero_copy_only=False)
+                for key, a, n in zip(anchor[many].tolist(), start[many].tolist(), count[many].tolist()):
+                    digest = np.array([xxhash.xxh3_64_intdigest(text[i:i + length]) for i in range(a, a + n)], np.uint64)
+                    parts.append(np.stack([np.full(n, key), digest.view(np.int64), np.full(n, doc_id), np.arange(a, a + n), np.ones(n, np.int64)]))
+                    held += n
+                if held >= HELD_REGIONS:
+                    yield from flush(parts)
+                    parts, held = [], 0
+                anchor, start, count = anchor[~many], start[~many], count[~many]
+                if len(anchor):
+                    pieces = [text[a:a + n + length - 1] for a, n in zip(start.tolist(), count.tolist())]
+                    size = len(anchor)
+                    yield _batch([anchor, np.zeros(size, np.int64), np.full(size, doc_id), start, count, np.full(size, _UNCLEAR, np.int32), pa.array(pieces, pa.binary())], names)
+        yield from flush(parts)
+
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "regions").mapInArrow(cut, f"{_REGION}, bytes binary")
+
+
+def _compared(pieces: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, count)``: repeated string starts inside the unclear regions."""
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         anchor, doc_id, first = (rows.column(i).to_numpy() for i in range(3))
@@ -157,10 +215,7 @@ def _compared(unclear: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             order = np.lexsort((start, doc, group))
             heads = order[np.searchsorted(group, group)]  # the first place of each one's group
             later = order[(doc[order] != doc[heads]) | (start[order] != start[heads])]
-            later = later[np.lexsort((start[later], doc[later]))]
-            doc, start = doc[later], start[later]
-            opens = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))))
-            yield _batch([doc[opens], start[opens], np.diff(opens, append=len(doc))], ["doc_id", "start", "count"])
+            yield _batch([*_runs(doc[later], start[later])], ["doc_id", "start", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, strings = [], 0
@@ -177,9 +232,13 @@ def _compared(unclear: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield from compare(pa.Table.from_batches(held))
 
-    pieces = docs.join(wanted, "doc_id").select("doc_id", "text", "regions").mapInArrow(
-        cut, "anchor long, doc_id long, start long, bytes binary")
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, count long")
+    places = "doc_id", "start", "count"
+    whole = pieces.where(f"kind = {_UNCLEAR}").select("anchor", "doc_id", "start", "bytes")
+    whole = whole.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, count long")
+    place = F.struct("doc_id", "start")
+    head = F.first(place).over(Window.partitionBy("anchor", "digest").orderBy("doc_id", "start"))
+    spread = pieces.where(f"kind = {_NEW}").withColumn("head", head).where(place != F.col("head"))
+    return whole.unionByName(spread.select(*places)).unionByName(pieces.where(f"kind = {_REPEATED}").select(*places))
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,7 +252,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
         raise ValueError(f"length must be at least {2 * _GRAM}")
     own = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     settled = written(_settled(_regions(own, length)), "repeated_regions")
-    found = _compared(settled.where(f"kind = {_UNCLEAR}"), own, length)
+    pieces = written(_pieces(settled.where(f"kind = {_UNCLEAR}"), own, length), "unclear_pieces")
+    found = _compared(pieces, length)
     spans = settled.where(f"kind = {_REPEATED}").select("doc_id", "start", "count").unionByName(found)
     return written(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "repeated_spans")
 

@@ -153,6 +153,17 @@ def test_repeated_passages_equal_a_search_of_all_strings(spark, docs, texts):
     assert len(found) == len(rows) + 1 and {r[0]: tuple(r[1:]) for r in found} == cut(rows)
 
 
+def test_a_line_in_every_text_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "ANCHOR_STRINGS", 500, raising=False)
+    line, passages = words(20, 1)[:80], [words(30, k) for k in range(2, 5)]
+    rows = {i: f"{words(12, 100 + i)} {passages[i % 3] if i % 4 == 0 else ''}{line}{words(12, 1000 + i % 350)}" for i in range(600)}
+    frame = spark.createDataFrame([*rows.items(), (8, rows[8])], "doc_id long, text string").repartition(3)
+    sizes = repeated_text._regions(frame, 100).groupBy("anchor").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 3 * 65
+    found = repeated_text.without_repeats(frame).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert len(found) == len(rows) + 1 and {r[0]: tuple(r[1:]) for r in found} == cut(rows)
+
+
 @pytest.mark.parametrize("shards", [1, 4])
 def test_shards_are_even_whole_and_gapless(spark, docs, shards):
     rows = [(i, words(5 + i % 40, i % 900)) for i in range(2000)] + [(5000 + i, words(60, -1)) for i in range(400)]
