@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language_id, piece_codec, quality_rules, repeated_text, sharding, simhash, token_counts
+from starmart.llm import alignment, decontamination, language_id, piece_codec, quality_rules, repeated_text, sharding, simhash, token_counts, token_files, whitening
 from starmart.llm.pieces import read_model
+from starmart.llm.tables import written
+from starmart.session import scratch_path
 from starmart.sources.tables import read_table
 
 
@@ -68,3 +70,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(spark, F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_char", "found.accepted")
+
+
+def stored_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every document's place and tokens in searchable token files, written below ``path`` and read back.
+
+    Ids are of a lower-case word vocabulary; each document ends with id 2."""
+    path = path or scratch_path(spark, "token_files")
+    tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer, end=2)
+    found = token_files.read_documents(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 largest principal components, in standard deviations."""
+    return whitening.whitened(read_table(spark, folder, "embeddings"), components=16)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    names = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(names, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    found = alignment.aligned(read_table(spark, folder, "documents"), byte_level, tokenizer_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = written(found.withColumn("groups_sha256", digest).drop("groups"), "aligned_documents")
+    return alignment.with_link_counts(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
