@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -53,7 +54,7 @@ def text_parts(text: str) -> list[str]:
 
 def common_groups(a: list[int], ends_a: Iterable[int], b: list[int], ends_b: Iterable[int]) -> list[tuple[list[int], list[int]]]:
     """The ids of both sides in each group; ``ends`` are the bytes upto the end of each token."""
-    index_a, index_b = ({end: i + 1 for i, end in enumerate(ends)} for ends in (ends_a, ends_b))
+    index_a, index_b = dict(zip(ends_a, range(1, len(a) + 1))), dict(zip(ends_b, range(1, len(b) + 1)))
     groups, at_a, at_b = [], 0, 0
     for end in sorted(index_a.keys() & index_b.keys()):
         upto_a, upto_b = index_a[end], index_b[end]
@@ -70,64 +71,68 @@ class Part(NamedTuple):
     n_b: int
     n_groups: int
     n_links: int
-    same_bytes: bool
-    groups: str
     pairs: bytes
     times: bytes
+    groups: str
+    same_bytes: bool
 
 
-def byte_level_bytes(token: str) -> bytes:
-    """The bytes that a byte-level token stands for. Visible Latin-1 characters stand for
-    themselves; the other bytes, in order, for the characters from U+0100 on."""
-    return bytes(map(_byte_of().__getitem__, token))
+@lru_cache(maxsize=256)
+def _ones(size: int) -> bytes:
+    return np.ones(size, np.int64).tobytes()
 
 
-@lru_cache(maxsize=1)
-def _byte_of() -> dict[str, int]:
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = (b for b in range(256) if b not in visible)
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+def linked(groups: list[tuple[list[int], list[int]]]) -> tuple[int, bytes, bytes]:
+    """The number of links, the linked pairs and how often each is linked. Pairs may repeat, unless
+    a group is long."""
+    pairs, long = [], []
+    for a, b in groups:
+        if len(a) * len(b) <= 64:
+            pairs += [i << 32 | j for i in a for j in b]
+        else:
+            long.append((Counter(a), Counter(b)))
+    if not long:
+        return len(pairs), array("q", pairs).tobytes(), _ones(len(pairs))
+    counted = Counter(pairs)
+    for a, b in long:
+        counted.update({i << 32 | j: n * m for i, n in a.items() for j, m in b.items()})
+    return counted.total(), array("q", counted).tobytes(), array("q", counted.values()).tobytes()
 
 
 @lru_cache(maxsize=2)
-def part_groups(byte_level: str, pieces: bytes) -> Remembered[Part]:
+def part_groups(tokenizer: str, pieces: bytes) -> Remembered[Part]:
     """The aligned parts of texts, remembered in each Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-    first = Tokenizer.from_str(byte_level)
+    first = Tokenizer.from_str(tokenizer)
     first.encode_special_tokens = True  # their strings in a text are ordinary text
-    bytes_a = {i: byte_level_bytes(t) for t, i in first.get_vocab(with_added_tokens=False).items()}
+    vocabulary = first.get_vocab(with_added_tokens=False)
+    size_a, names_a = ({i: use(t, i) for t, i in vocabulary.items()} for use in (lambda t, i: len(t), lambda t, i: str(i)))
     second, bytes_b = library(pieces), Vocabulary.of(pieces).surfaces
+    size_b, names_b = list(map(len, bytes_b)), list(map(str, range(len(bytes_b))))
     lead = len(second.encode("a"))
 
     def make(texts: list[str]) -> Iterator[Part]:
         found_a = first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         found_b = second.encode(["a " + t for t in texts], num_threads=1)
         for text, a, b in zip(texts, found_a, found_b):
-            a, b = a.ids, b[lead:]
-            spelled_a, spelled_b = [bytes_a[i] for i in a], [bytes_b[i] for i in b]
-            same = b"".join(spelled_a) == b"".join(spelled_b) == b" " + text.encode()
-            groups = common_groups(a, accumulate(map(len, spelled_a)), b, accumulate(map(len, spelled_b))) if same else []
-            links: Counter[int] = Counter()
-            for own_a, own_b in groups:
-                times_b = Counter(own_b)
-                for i, n in Counter(own_a).items():
-                    for j, m in times_b.items():
-                        links[i << 32 | j] += n * m
-            yield Part(
-                len(a), len(b), len(groups), links.total(), same, ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups),
-                np.fromiter(links, np.int64, len(links)).tobytes(), np.fromiter(links.values(), np.int64, len(links)).tobytes())
-
-    return Remembered(make, lambda p: len(p.groups) + len(p.pairs) + len(p.times) + 300)
-
-
-def aligned(docs: DataFrame, byte_level: str, pieces: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
+            a, b, spelled = a.ids, b[lead:], b" " + text.encode()
+            # A byte-level token has a character for each of its bytes.
+            same = sum([size_a[i] for i in a]) == len(spelled) and b"".join([bytes_b[i] for i in b]) == spelled
+            groups = common_groups(a, accumulate([size_a[i] for i in a]), b, accumulate([size_b[i] for i in b])) if same else []
+            written_out = ";".join([",".join([names_a[i] for i in x]) + "|" + ",".join([names_b[j] for j in y]) for x, y in groups])
+            yield Part(len(a), len(b), len(groups), *linked(groups), written_out, same)
+
+    return Remembered(make, lambda p: len(p.groups) + len(p.pairs) + 250)
+
+
+def aligned(docs: DataFrame, tokenizer: str, pieces: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The aligned tokens of each whole text under a byte-level tokenizer (a) and a SentencePiece model (b).
 
     ``groups`` writes the ids as ``a1,a2|b1;a3|b2,b3``. ``pairs`` are the distinct linked ids of the document
     (a * 2**32 + b), ``times`` how often each is linked. Texts that are null or empty, or that
     one side does not spell byte by byte, have no tokens: zeros and an empty string.
     Each row is a document of its own, also if ids repeat or are null."""
-    shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = part_groups(*shared.value)
@@ -136,9 +141,8 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes, id: str = "doc_id",
                 texts = [text_parts(t) if t else [] for t in some.column(1).to_pylist()]
                 known, rows = memory.of(texts), []
                 for found in texts:
-                    n_a, n_b, n_groups, n_links, same, groups, pairs, times = zip(*map(known.__getitem__, found)) if found else ((),) * 8
-                    if not all(same):
-                        n_a, n_b, n_groups, n_links, groups, pairs, times = ((),) * 7
+                    *columns, same = zip(*map(known.__getitem__, found)) if found else ((),) * 8
+                    n_a, n_b, n_groups, n_links, pairs, times, groups = columns if all(same) else ((),) * 7
                     distinct, index = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
                     total = np.bincount(index, np.frombuffer(b"".join(times), np.int64), len(distinct)).astype(np.int64)
                     rows.append((sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), distinct, total))

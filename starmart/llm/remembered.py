@@ -30,21 +30,25 @@ def parts(batch: pa.RecordBatch, text: int, size: int = 4_000_000) -> Iterator[p
 
 
 class Remembered(Generic[Value]):
-    """What ``make`` gives for each word, made once while ``limit`` bytes suffice.
+    """What ``make`` gives for each word, made once while the word is used again soon enough.
 
-    ``make`` takes distinct words and gives as many values. ``size`` is the bytes of a value."""
+    ``make`` takes distinct words and gives as many values. ``size`` is the bytes of a value.
+    Beyond ``limit`` bytes, words that were not used since the last time are forgotten."""
 
     def __init__(self, make: Callable[[list[str]], Iterable[Value]], size: Callable[[Value], int], limit: int = 64_000_000):
         self.make, self.size, self.limit = make, size, limit
         self.known: dict[str, Value] = {}
+        self.before: dict[str, Value] = {}  # known when the limit was last reached
         self.held = 0
 
     def of(self, texts: list[list[str]]) -> dict[str, Value]:
         """Values of at least all words of these texts; valid until the next call."""
-        if self.held > self.limit:
-            self.known, self.held = {}, 0
-        fresh = list(set().union(*texts).difference(self.known))
-        made = list(self.make(fresh)) if fresh else []
-        self.known.update(zip(fresh, made))
-        self.held += sum(map(self.size, made)) + sum(map(len, fresh)) + 200 * len(fresh)
+        if 2 * self.held > self.limit:
+            self.before, self.known, self.held = self.known, {}, 0
+        missing = set().union(*texts).difference(self.known)
+        used = {w: self.before[w] for w in missing if w in self.before}
+        fresh = list(missing.difference(used))
+        used.update(zip(fresh, self.make(fresh) if fresh else ()))
+        self.known.update(used)
+        self.held += sum(map(self.size, used.values())) + sum(map(len, used)) + 200 * len(used)
         return self.known

@@ -17,12 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starmart.llm import byte_level
 from starmart.llm.remembered import Remembered, parts
 from starmart.llm.tables import written
 from starmart.llm.wavelet import WaveletMatrix, packed
@@ -32,6 +34,8 @@ FILE_IDS = 1 << 22
 _SUFFIX = ".tokens"
 _HEAD = struct.Struct("<8sQ")  # magic, documents
 _MAGIC = b"TOKENS01"
+#: Latin letters between marks that begin no contraction and are in no special token's string.
+_SIMPLE = re.compile(r"([.,;:!?()\"-]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?()\"-]*)").fullmatch
 
 
 def read_tokenizer(path: str) -> str:
@@ -44,23 +48,51 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
+def id_type(tokenizer: str, end: int) -> str:
+    """The smallest little-endian number that holds all ids."""
+    return "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, end) < 1 << 16 else "<u4"
+
+
 @lru_cache(maxsize=2)
-def word_ids(tokenizer: str) -> Remembered[bytes]:
-    """The ids of words as little-endian 32-bit numbers, remembered in each Python process."""
+def word_ids(tokenizer: str, kind: str) -> Remembered[bytes]:
+    """The ids of words as numbers of type ``kind``, remembered in each Python process.
+
+    Most words are Latin letters, perhaps between punctuation marks. They need no normalising, so
+    the library's model merges them directly, unless a trial shows that the tokenizer splits them otherwise."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
     library = Tokenizer.from_str(tokenizer)
-    return Remembered(lambda words: [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(words, add_special_tokens=False)], len)
+    code = {"<u2": "H", "<u4": "I"}[kind]
+    whole = lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
+    merge = lru_cache(maxsize=1000)(lambda text: [t.id for t in library.model.tokenize(text)])
+    characters = {ord(c): byte_level.written(c.lower()) for c in map(chr, range(0x21, 0x100))}
+
+    def direct(match: re.Match) -> list[int]:
+        before, letters, after = match.groups()
+        ids = [t.id for t in library.model.tokenize(letters.translate(characters))]
+        return [*(merge(before) if before else ()), *ids, *(merge(after) if after else ())]
+
+    trial = ["Word", "été,", "(Über)", "x?!"]
+    simple = _SIMPLE if [direct(_SIMPLE(w)) for w in trial] == whole(trial) else lambda word: None
+
+    def make(words: list[str]) -> list[bytes]:
+        found = list(map(simple, words))
+        others = iter(whole([w for w, match in zip(words, found) if not match]))
+        ids = (direct(match) if match else next(others) for match in found)
+        return [struct.pack(f"<{len(i)}{code}", *i) for i in ids]
+
+    return Remembered(make, len)
 
 
 def encoded(docs: DataFrame, tokenizer: str, end: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` of each whole text: little-endian 32-bit numbers, ``end`` last.
+    """``doc_id`` and ``ids`` of each whole text: numbers of the type that ``id_type`` gives, ``end`` last.
 
     A null text counts as empty. A special token's string in a text becomes that token,
     as in the library."""
-    shared, last = docs.sparkSession.sparkContext.broadcast(tokenizer), struct.pack("<I", end)
+    kind = id_type(tokenizer, end)
+    shared, last = docs.sparkSession.sparkContext.broadcast(tokenizer), np.array([end], kind).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = word_ids(shared.value)
+        memory = word_ids(shared.value, kind)
         for batch in batches:
             for part in parts(batch, 1):
                 texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
@@ -71,12 +103,12 @@ def encoded(docs: DataFrame, tokenizer: str, end: int, id: str = "doc_id", text:
     return docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
 
 
-def file_content(doc_ids: pa.Array, ids: list[bytes]) -> bytes:
+def file_content(doc_ids: pa.Array, ids: list[bytes], kind: str) -> bytes:
     """The content of a file: its documents' ids, whether each is present and its number of
     tokens, then all tokens."""
     known = np.asarray(doc_ids.is_valid(), np.uint8)
-    table = [doc_ids.fill_null(0).to_numpy().astype("<i8"), np.array([len(i) // 4 for i in ids], "<i8"), known]
-    return b"".join([_HEAD.pack(_MAGIC, len(ids)), *(t.tobytes() for t in table), packed(np.frombuffer(b"".join(ids), "<u4"))])
+    table = [doc_ids.fill_null(0).to_numpy().astype("<i8"), np.array([len(i) // int(kind[-1]) for i in ids], "<i8"), known]
+    return b"".join([_HEAD.pack(_MAGIC, len(ids)), *(t.tobytes() for t in table), packed(np.frombuffer(b"".join(ids), kind))])
 
 
 class TokenFile:
@@ -103,6 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, id:
     order of their ids (null first, repeated ids in an order of their own).
 
     A task that runs again writes the same files again, each under a passing name until it is whole."""
+    kind = id_type(tokenizer, end)
     stored = written(encoded(docs, tokenizer, end, id, text), "encoded")
     _store(path)[0].create_dir(_store(path)[1])
 
@@ -116,12 +149,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, id:
             table = pa.Table.from_batches(rows).combine_chunks()
             name = f"{folder}/{number:08d}-{written_files:06d}-{held}{_SUFFIX}"
             with store.open_output_stream(f"{name}.{attempt}") as out:
-                out.write(file_content(table.column(0).chunk(0), table.column(1).to_pylist()))
+                out.write(file_content(table.column(0).chunk(0), table.column(1).to_pylist(), kind))
             store.move(f"{name}.{attempt}", name)
             return pa.RecordBatch.from_pydict({"file": [name], "ids": [held]})
 
         for batch in batches:
-            upto, start = np.cumsum([len(i) // 4 for i in batch.column(1).to_pylist()]), 0
+            upto, start = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // int(kind[-1])), 0
             while start < len(upto):
                 before = int(upto[start - 1]) if start else 0
                 stop = min(len(upto), int(np.searchsorted(upto, before + file_ids - held)) + 1)

@@ -9,10 +9,10 @@ for each plane instead of reading the whole sequence.
 from __future__ import annotations
 
 import struct
-import zlib
 from functools import lru_cache
 
 import numpy as np
+import zstandard
 
 _MAGIC = b"WAVELET1"
 _HEAD = struct.Struct("<8sIQ")  # magic, planes, length
@@ -20,19 +20,19 @@ BLOCK = 1 << 15  # bits that are compressed together
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The wavelet matrix of an array of non-negative integers below 2**32.
+    """The wavelet matrix of an array of unsigned integers below 2**32.
 
     After the head come, for each plane, the ones before every block and at the end, then
     the ends of all compressed blocks, then the blocks."""
-    level = np.ascontiguousarray(values, np.uint32)
+    level = values
     planes = int(level.max()).bit_length() if len(level) else 0
-    ranks, blocks = [], []
+    ranks, blocks, compress = [], [], zstandard.ZstdCompressor(level=1).compress
     for shift in range(planes - 1, -1, -1):
-        ones = (level >> np.uint32(shift) & np.uint32(1)).astype(bool)
+        ones = (level & level.dtype.type(1 << shift)).astype(bool)
         starts = np.arange(0, len(ones), BLOCK)
         ranks.append(np.concatenate(([0], np.cumsum(np.add.reduceat(ones, starts, dtype=np.int64)))))
         bits = np.packbits(ones).tobytes()
-        blocks += [zlib.compress(bits[at // 8:(at + BLOCK) // 8], 1) for at in starts.tolist()]
+        blocks += [compress(bits[at // 8:(at + BLOCK) // 8]) for at in starts.tolist()]
         level = np.concatenate((level[~ones], level[ones]))
     ends = np.cumsum([len(b) for b in blocks], dtype=np.int64)
     tables = [r.astype("<i8").tobytes() for r in (*ranks, ends)]
@@ -53,6 +53,7 @@ class WaveletMatrix:
         ends = np.frombuffer(data, "<i8", self.planes * self.blocks, at)
         self.data, self.places = memoryview(data), at + ends.nbytes + np.concatenate(([0], ends))
         self.zeros = self.length - self.ranks[:, -1]
+        self._decompress = zstandard.ZstdDecompressor().decompress
         self._bits = lru_cache(maxsize=256)(self._opened)
 
     def __len__(self) -> int:
@@ -61,7 +62,7 @@ class WaveletMatrix:
     def _opened(self, plane: int, block: int) -> np.ndarray:
         """The bits of one block, each a byte."""
         k = plane * self.blocks + block
-        bits = np.frombuffer(zlib.decompress(self.data[self.places[k]:self.places[k + 1]]), np.uint8)
+        bits = np.frombuffer(self._decompress(self.data[self.places[k]:self.places[k + 1]]), np.uint8)
         return np.unpackbits(bits, count=min(BLOCK, self.length - block * BLOCK))
 
     def _read(self, plane: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +90,12 @@ class WaveletMatrix:
 
     def all_values(self) -> np.ndarray:
         """The whole sequence, by undoing the divisions from the last plane to the first."""
-        level = np.zeros(self.length, np.uint32)
+        level = np.zeros(self.length, np.uint16 if self.planes <= 16 else np.uint32)
         for plane in range(self.planes - 1, -1, -1):
             ones = np.concatenate([self._opened(plane, b) for b in range(self.blocks)]).astype(bool)
             whole, zeros = np.empty_like(level), int(self.zeros[plane])
             whole[~ones] = level[:zeros]
-            whole[ones] = level[zeros:] | np.uint32(1 << self.planes - 1 - plane)
+            whole[ones] = level[zeros:] | level.dtype.type(1 << self.planes - 1 - plane)
             level = whole
         return level
 

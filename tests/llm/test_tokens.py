@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from starmart.llm import alignment, token_files, wavelet
+from starmart.llm import alignment, byte_level, token_files, wavelet
 from starmart.llm.pieces import read_model
 from starmart.llm.remembered import Remembered
 from starmart.llm.tables import written
@@ -76,7 +76,7 @@ def groups_of(text, first, second):
         return []
     a, b = first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)
     pieces = [second.id_to_piece(i) for i in b]
-    sizes_a = [len(alignment.byte_level_bytes(first.id_to_token(i))) for i in a]
+    sizes_a = [len(byte_level.bytes_of(first.id_to_token(i))) for i in a]
     spelled = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
     if b"".join(spelled) != (" " + text).encode():
         return []
@@ -100,9 +100,9 @@ def groups_of(text, first, second):
 def test_alignment_equals_a_walk_over_both_lists(spark, docs, monkeypatch, block):
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", block)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_level = file.read()
+        tokenizer = file.read()
     model = read_model(tokenizer_file("piece_bpe_32k.model"))
-    first, second = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=model)
+    first, second = Tokenizer.from_str(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
     first.encode_special_tokens = True
     expected = {r["doc_id"]: groups_of(r["text"], first, second) for r in docs.collect()}
     links = {i: [(x, y) for a, b in groups for x in a for y in b] for i, groups in expected.items()}
@@ -110,7 +110,7 @@ def test_alignment_equals_a_walk_over_both_lists(spark, docs, monkeypatch, block
     most = defaultdict(int)
     for (a, _), n in number.items():
         most[a] = max(most[a], n)
-    found = alignment.with_link_counts(written(alignment.aligned(docs, byte_level, model), "aligned")).collect()
+    found = alignment.with_link_counts(written(alignment.aligned(docs, tokenizer, model), "aligned")).collect()
     assert len(found) == len(expected)
     for row in found:
         groups, own = expected[row["doc_id"]], links[row["doc_id"]]
@@ -123,11 +123,11 @@ def test_alignment_equals_a_walk_over_both_lists(spark, docs, monkeypatch, block
 def test_empty_tables(spark, docs, workdir):
     text = token_files.read_tokenizer(tokenizer_file("word_bpe_49k.json"))
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_level = file.read()
+        tokenizer = file.read()
     token_files.write_token_files(docs.where("false"), workdir, text, end=2)
     assert token_files.read_documents(spark, workdir).isEmpty() and token_files.find_token(spark, workdir, 5).isEmpty()
     model = read_model(tokenizer_file("piece_bpe_32k.model"))
-    assert alignment.with_link_counts(written(alignment.aligned(docs.where("false"), byte_level, model), "none")).isEmpty()
+    assert alignment.with_link_counts(written(alignment.aligned(docs.where("false"), tokenizer, model), "none")).isEmpty()
 
 
 def test_memory_is_bounded_by_bytes():
