@@ -66,6 +66,23 @@ def running_sums(df: DataFrame, by, order, values, block: Column, inclusive=True
     return out.drop(_BLOCK, *[f"_in_{v}" for v in values], *[f"_carry_{v}" for v in values])
 
 
+def running_minimum(df: DataFrame, by, order, value: str, block: Column, inclusive=True) -> DataFrame:
+    """Add ``<value>_minimum``: the lowest value among the rows of the group up to this
+    row in ``order`` (``inclusive``) or before it; null if there is none.
+
+    ``block`` must be non-decreasing in ``order`` within a group."""
+    by = list(by)
+    df = df.withColumn(_BLOCK, block)
+    upto = Window.currentRow if inclusive else -1
+    own = Window.partitionBy(*by, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    within = df.withColumn("_in", F.min(value).over(own))
+    earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = df.groupBy(*by, _BLOCK).agg(F.min(value).alias("_lowest"))
+    carries = lowest.select(*by, _BLOCK, F.min("_lowest").over(earlier).alias("_carry"))
+    out = _join_block_summary(within, carries, by, ["_carry"])
+    return out.withColumn(f"{value}_minimum", F.least("_in", "_carry")).drop(_BLOCK, "_in", "_carry")
+
+
 def neighbour_values(df: DataFrame, by, order, values, block: Column, direction="previous",
                      prefix=None, among: Column | None = None) -> DataFrame:
     """Add the ``values`` of the previous (or next) row of the same group in

@@ -94,3 +94,11 @@ def cancellation_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each cancellation line with the earlier purchase line it reverses."""
     from starmart.operators.segments import cancellation_matches
     return cancellation_matches(typed_groups(dedup_groups(staged_lines(invoice_lines(spark, folder)))))
+
+
+def net_sales_after_returns(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """What each sale is still worth once returned units are taken from the customer's earlier
+    purchases, first in first out. The allocations are stored below ``path``."""
+    from starmart.operators.returns import allocated_returns, net_sales
+    typed = typed_groups(dedup_groups(staged_lines(invoice_lines(spark, folder))))
+    return net_sales(typed.where("ok_measures"), allocated_returns(typed, path).taken)

@@ -174,10 +174,11 @@ def pii_split(spark: SparkSession, folder: str, base: str | None = None, secret:
     random one is kept beside the restricted table, to be guarded like it."""
     base = base or scratch_path(spark, "pii")
     secret = secret or spark.conf.get(PII_SECRET_CONF, None) or kept_secret(spark, f"{base}/customer_ids_secret")
-    silver = silver_invoices(invoice_lines(spark, folder))
+    lines = invoice_lines(spark, folder)
+    silver = silver_invoices(lines)
     token = pii_token(secret)
     public = silver.withColumn("customer_token", token).drop("customer_id")
-    layers.write_by_load_date(public, f"{base}/silver_public")
+    layers.write_by_load_date(public, f"{base}/silver_public", layers.load_dates(lines))
     restricted = silver.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     restricted.withColumn("customer_token", token).write.mode("overwrite").parquet(f"{base}/customer_ids")
     return spark.read.parquet(f"{base}/customer_ids")

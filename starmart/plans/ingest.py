@@ -46,7 +46,7 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 def land_bronze(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Land all accepted records as bronze by load date; rows stored per date."""
     path = path or scratch_path(spark, "bronze")
-    return layers.land_bronze(csv_ingest(spark, folder), path)
+    return layers.land_bronze(csv_ingest(spark, folder), path, layers.load_dates(csv_lines(spark, folder)))
 
 
 def land_csv_files(spark: SparkSession, source: str, path: str) -> DataFrame:
@@ -69,10 +69,9 @@ def refresh_day(spark: SparkSession, lines: DataFrame, spec: DataFrame, base: st
     gold tables from that day's silver alone; row count per gold table."""
     day = day or latest_day_with_records(lines)
     records = csv_files.csv_records(lines.where(F.col("load_date") == F.lit(day)))
-    layers.write_by_load_date(records, f"{base}/bronze", [day])
-    bronze = layers.read_layer(spark, f"{base}/bronze").where(F.col("load_date") == F.lit(day))
-    if bronze.isEmpty():
+    if not layers.write_by_load_date(records, f"{base}/bronze", [day]):
         raise EmptyBatchError(f"load date {day} has no records to load")
+    bronze = layers.read_layer(spark, f"{base}/bronze").where(F.col("load_date") == F.lit(day))
     layers.write_by_load_date(silver_invoices(bronze), f"{base}/silver", [day])
     silver = layers.load_date_scan(layers.read_layer(spark, f"{base}/silver"), day)
     return store_gold(Warehouse(silver), spec, f"{base}/gold")

@@ -121,5 +121,6 @@ def rejected_rows_log(spark: SparkSession, folder: str, path: str | None = None)
     """Quarantine every line cleaning drops, with its first failed rule; the
     log is written by load date with the full source fields."""
     path = path or scratch_path(spark, "rejected_lines")
-    layers.write_by_load_date(quality.rejected_lines(invoice_lines(spark, folder)), path)
+    lines = invoice_lines(spark, folder)
+    layers.write_by_load_date(quality.rejected_lines(lines), path, layers.load_dates(lines))
     return layers.read_layer(spark, path).select("line_id", "load_date", "reason")

@@ -119,12 +119,13 @@ def silver_invoices(spark: SparkSession, folder: str, path: str | None = None) -
     """Clean every load date, store the silver lines by load date (replacing the dates
     that are cleaned again and no other) and return them as stored; fails when
     there is no line to clean."""
-    if invoice_lines(spark, folder).isEmpty():
+    days = layers.load_dates(invoice_lines(spark, folder))
+    if not days:
         raise EmptyBatchError("no landed line to clean")
     path = path or scratch_path(spark, "silver")
     silver = cleaned_lines(spark, folder)
-    layers.write_by_load_date(silver, path)
-    return layers.read_layer(spark, path, silver.schema)
+    layers.write_by_load_date(silver, path, days)
+    return layers.read_layer(spark, path, silver.schema).select(*silver.columns)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.errors import EmptyBatchError, MissingInputError
 from starmart.operators import dimensions
 from starmart.operators.cleaning import silver_invoices
-from starmart.plans import gold_jobs, ingest, lines
+from starmart.plans import gold_jobs, ingest, lines, warehouse
 from starmart.sources import csv_files, layers
 from starmart.sources.tables import csv_lines, invoice_lines, schema_spec
 from tests.compare import data_dir
@@ -118,3 +118,21 @@ def test_pii_split_keeps_a_random_secret(spark, workdir):
     folder = data_dir("odd")
     tokens = [sorted(map(tuple, gold_jobs.pii_split(spark, folder, f"{workdir}/{base}").collect())) for base in "aab"]
     assert tokens[0] == tokens[1] != tokens[2]
+
+
+def test_a_date_that_ends_up_empty_leaves_every_layer(spark, workdir):
+    """Made-up lines: on a second delivery, the only line of one date is no longer valid."""
+    columns = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
+    schema = "line_id long, load_date date, " + ", ".join(f"{c} string" for c in columns)
+    row = lambda line_id, day, quantity: (line_id, dt.date(2011, 1, day), "1", "A", "LAMP", quantity, "1/2/2011 9:30", "2.5", "7", "Spain")
+    for number, quantity in enumerate(("1", "0", "0")):
+        rows = [row(1, 3, quantity), row(2, 4, "5")]
+        spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/{number}/invoice_lines.parquet")
+        silver = warehouse.silver_invoices(spark, f"{workdir}/{number}", f"{workdir}/silver")
+        dropped = lines.rejected_rows_log(spark, f"{workdir}/{number}", f"{workdir}/dropped")
+        gold_jobs.pii_split(spark, f"{workdir}/{number}", f"{workdir}/pii")
+        public = spark.read.parquet(f"{workdir}/pii/silver_public")
+        valid = [1, 2] if quantity == "1" else [2]
+        assert [r["line_id"] for r in silver.orderBy("line_id").collect()] == valid
+        assert [r["line_id"] for r in public.orderBy("line_id").collect()] == valid
+        assert [r["line_id"] for r in dropped.collect()] == [i for i in (1, 2) if i not in valid]
