@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import amount, line_value, revenue, total, unit_value, units
-from starmart.operators.sequence import dense_keys
+from starmart.operators.sequence import dense_keys, running_sums
+from starmart.session import reliable_checkpoint
+
+#: Ranked products whose running sum is one task's work.
+RANK_BLOCK = 1 << 16
 
 
 def top_k(df: DataFrame, measure: str, k: int, tiebreak, rank: str = "rank") -> DataFrame:
@@ -129,3 +133,18 @@ def invoice_totals(silver: DataFrame) -> DataFrame:
         units("quantity").alias("units"),
         revenue("quantity", "price").alias("total"),
     )
+
+
+def product_abc_classes(silver: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Products by descending revenue with the share of all revenue upto each. A product is in class A while the
+    products before it have less than ``a_share`` of the revenue, in B below ``b_share``, else in C.
+
+    Ranks and running sums come from ranges of products and their totals, not from one task."""
+    sums = silver.groupBy("stock_code").agg(revenue().alias("revenue")).withColumn("_falling", -F.col("revenue"))
+    ranked = reliable_checkpoint(dense_keys(sums, ["_falling", "stock_code"], "rank"))
+    summed = reliable_checkpoint(running_sums(ranked, [], ["rank"], ["revenue"], F.floor(F.col("rank") / RANK_BLOCK)))
+    whole = summed.agg(F.max("revenue_running")).first()[0] or 1.0
+    before = (F.col("revenue_running") - F.col("revenue")) / F.lit(whole)
+    return summed.select(
+        "stock_code", F.round("revenue", 4).alias("revenue"), "rank", (F.col("revenue_running") / F.lit(whole)).alias("cumulative_share"),
+        F.when((F.col("rank") == 1) | (before < a_share), "A").when(before < b_share, "B").otherwise("C").alias("abc_class"))

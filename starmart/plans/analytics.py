@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import analytics
+from starmart.operators import analytics, reports
 from starmart.operators.cleaning import dedup_groups, silver_invoices, staged_lines, typed_groups
 from starmart.sources.tables import invoice_lines
 
@@ -102,3 +102,8 @@ def net_sales_after_returns(spark: SparkSession, folder: str, path: str | None =
     from starmart.operators.returns import allocated_returns, net_sales
     typed = typed_groups(dedup_groups(staged_lines(invoice_lines(spark, folder))))
     return net_sales(typed.where("ok_measures"), allocated_returns(typed, path).taken)
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's class by its share of total revenue."""
+    return reports.product_abc_classes(_silver(spark, folder))

@@ -85,3 +85,13 @@ FROM b x JOIN b y ON x.invoice = y.invoice AND x.stock_code < y.stock_code, n
 GROUP BY 1, 2 HAVING count(*) / any_value(n.n) >= 0.01"""
 
 INVOICE_LINE_VALUE_SQL = _VALUE
+
+
+PRODUCT_ABC_CLASSES_SQL = f"""WITH {SILVER_CTES},
+sums AS (SELECT stock_code, sum({_VALUE}) AS revenue FROM silver GROUP BY stock_code),
+summed AS (SELECT stock_code, revenue, row_number() OVER w AS rank, sum(revenue) OVER w AS upto, sum(revenue) OVER () AS whole
+           FROM sums WINDOW w AS (ORDER BY revenue DESC, stock_code NULLS FIRST ROWS UNBOUNDED PRECEDING))
+SELECT stock_code, round(revenue, 4)::DOUBLE AS revenue, rank::INT AS rank, upto::DOUBLE / whole::DOUBLE AS cumulative_share,
+       CASE WHEN (upto - revenue)::DOUBLE / whole::DOUBLE < 0.8 THEN 'A'
+            WHEN (upto - revenue)::DOUBLE / whole::DOUBLE < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM summed"""

@@ -105,6 +105,11 @@ def write_table(df: DataFrame, base: str, name: str, schema: T.StructType | None
     return spark.read.parquet(target).count()
 
 
+def read_snapshot(spark: SparkSession, base: str, name: str, version: int) -> DataFrame:
+    """One snapshot of a table, by its version."""
+    return spark.read.parquet(f"{table_path(base, name)}/version={version}")
+
+
 def latest_snapshot(spark: SparkSession, base: str, name: str) -> str:
     """Path of the newest committed snapshot; fails naming a missing table."""
     versions = snapshots(spark, base, name)
