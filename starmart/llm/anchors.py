@@ -55,17 +55,20 @@ def anchor_runs(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, n
     """``(first, count, key)`` of each run of string starts that share one anchor.
 
     The low bits of a hash are replaced by its place, so that the smallest value
-    also tells where the anchor is, and only the high bits make the key."""
-    starts = len(data) - length + 1
-    if starts <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    low = gram_hashes(data, gram)
-    low &= ~_PLACE
-    low |= np.arange(len(low), dtype=np.uint64) & _PLACE
-    width, window = 1, length - gram + 1
-    while width < window:  # the minimum of each window, by doubling
-        step = min(width, window - width)
-        low = np.minimum(low[:-step], low[step:])
-        width += step
-    first = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1))
-    return first, np.diff(first, append=starts), (low[first] >> np.uint64(20)).astype(np.int64)
+    also tells where the anchor is, and only the high bits make the key. Long texts are
+    worked through in steps whose places fit these bits. A run that goes on in the next
+    step is given in two parts with one key."""
+    window = length - gram + 1
+    hashes, step = gram_hashes(data, gram), int(_PLACE) + 1 - window
+    runs = [np.empty((3, 0), np.int64)]
+    for at in range(0, len(data) - length + 1, step):
+        low = hashes[at:at + step + window - 1]
+        low = (low & ~_PLACE) | np.arange(len(low), dtype=np.uint64)
+        width = 1
+        while width < window:  # the minimum of each window, by doubling
+            more = min(width, window - width)
+            low = np.minimum(low[:-more], low[more:])
+            width += more
+        first = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1))
+        runs.append(np.stack([first + at, np.diff(first, append=len(low)), (low[first] >> np.uint64(20)).astype(np.int64)]))
+    return tuple(np.concatenate(runs, axis=1))

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.pieces import Vocabulary, marked_words
+from starmart.llm.remembered import Remembered, parts
 
-#: Rows whose words are encoded together, and distinct words that a task remembers.
-ROWS, REMEMBERED = 256, 200_000
+#: Pairs of pieces that a Python process remembers.
+REMEMBERED_PAIRS = 400_000
 
 
 class WordEncoder:
@@ -42,8 +43,7 @@ class WordEncoder:
         self.begins.update(vocabulary.scores)
         self.lowest = min(vocabulary.scores.values(), default=0.0) - 10.0
         self.followers: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}  # what was known until ``known`` was full
+        self.words = Remembered(self._encoded, len, limit=40_000_000)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after all merges of a byte-pair model: best score first, then leftmost."""
@@ -57,7 +57,7 @@ class WordEncoder:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging leaves these two pieces as they are."""
-        if len(self.followers) >= 2 * REMEMBERED:
+        if len(self.followers) >= REMEMBERED_PAIRS:
             self.followers.clear()
         known = self.followers[intern(left), intern(right)] = self.merged(left + right) == [left, right]
         return known
@@ -112,17 +112,12 @@ class WordEncoder:
     def encode_texts(self, texts: Iterable[str | None]) -> list[np.ndarray | None]:
         """The ids of whole texts; null for null."""
         rows = [None if t is None else marked_words(t) for t in texts]
-        found = {w for words in rows if words for w in words}
-        if len(self.known) + len(found) > REMEMBERED:
-            self.before, self.known = self.known, {}
-        known = self.known
-        known.update((w, self.before[w]) for w in found.difference(known) if w in self.before)
-        known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in self.encode(found.difference(known)))
+        known = self.words.of([words for words in rows if words])
         return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in rows]
 
-    def forget_words(self) -> None:
-        """Free the remembered words, so that an idle worker process holds little."""
-        self.known, self.before = {}, {}
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        found = dict(self.encode(words))
+        return [np.array(found[w], np.int32).tobytes() for w in words]
 
 
 @lru_cache(maxsize=2)
@@ -143,8 +138,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "token
 
     Null gives null and an empty text an empty array. A ``▁`` in the text counts as a
     space, as in the library. ``decoded`` names a column for the text that the ids give
-    again. Columns of these names are replaced. A task holds a few hundred texts
-    at a time."""
+    again. Columns of these names are replaced. A task holds about a megabyte of
+    texts at a time, or one longer text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [c for c in docs.columns if c not in (into, decoded)]
     added = [T.StructField(into, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
@@ -152,14 +147,12 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "token
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for part in parts(batch, names.index(text), 1_000_000):
                 ids = encoder.encode_texts(part.column(names.index(text)).to_pylist())
                 columns = [*part.columns, pa.array(ids, pa.list_(pa.int32()))]
                 if decoded:
                     columns.append(pa.array([text_of(x, encoder.vocabulary.surfaces) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, [*names, *(f.name for f in added)])
-        encoder.forget_words()
 
     rows = docs.select(*names)
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *added]))

@@ -16,9 +16,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.pieces import MARK, library, marked_words
+from starmart.llm.remembered import Remembered
 
-#: Texts whose remaining words are merged in one call, and words that a task remembers.
-ROWS, REMEMBERED = 256, 300_000
+#: Texts whose remaining words are merged in one call.
+ROWS = 256
 
 
 @lru_cache(maxsize=2)
@@ -31,6 +32,13 @@ def whole_tokens(model: bytes) -> frozenset[str]:
     return frozenset(w for w, found in zip(words, tokens) if found == [*first, w])
 
 
+@lru_cache(maxsize=2)
+def merged_sizes(model: bytes) -> Remembered[int]:
+    """The number of tokens of marked words, remembered in each Python process."""
+    merge = library(model).encode
+    return Remembered(lambda words: map(len, merge([w[1:].replace(MARK, " ") for w in words], num_threads=1)), lambda size: 8)
+
+
 def count_tokens(spark: SparkSession, text: Column, model: bytes) -> Column:
     """The number of tokens of each whole text as the library gives them, without
     begin or end tokens. A null or empty text has none."""
@@ -38,20 +46,14 @@ def count_tokens(spark: SparkSession, text: Column, model: bytes) -> Column:
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model, whole = shared.value
-        merge = library(model).encode
-        merged: dict[str, int] = {}
+        merged = merged_sizes(model)
         for texts in batches:
             counts: list[int] = []
             for at in range(0, len(texts), ROWS):
                 rows = [marked_words(text or "") for text in texts.iloc[at:at + ROWS]]
                 others = [[w for w in words if w not in whole] for words in rows]
-                found = {w for words in others for w in words}
-                if len(merged) + len(found) > REMEMBERED:
-                    merged = {}
-                fresh = list(found.difference(merged))
-                ids = merge([w[1:].replace(MARK, " ") for w in fresh], num_threads=1)
-                merged.update(zip(fresh, map(len, ids)))
-                counts += [len(a) - len(b) + sum(map(merged.__getitem__, b)) for a, b in zip(rows, others)]
+                known = merged.of(others)
+                counts += [len(a) - len(b) + sum(map(known.__getitem__, b)) for a, b in zip(rows, others)]
             yield pd.Series(counts, dtype="int64")
 
     return F.pandas_udf(run, "long")(text)

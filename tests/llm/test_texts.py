@@ -153,6 +153,17 @@ def test_repeated_passages_equal_a_search_of_all_strings(spark, docs, texts):
     assert len(found) == len(rows) + 1 and {r[0]: tuple(r[1:]) for r in found} == cut(rows)
 
 
+def test_passages_beyond_a_megabyte_are_found(spark):
+    """Made-up long texts that repeat passages around and beyond the first 2**20 bytes."""
+    noise = random.Random(3).randbytes(600_000).hex()
+    passage, other = words(60, 5), words(50, 6)
+    edge = 2**20 - 150
+    rows = {1: noise[:edge] + passage + noise[edge:] + other, 2: "start " + passage + " between " + other, 3: "x" * 3 + noise[edge - 400:edge + 900], 4: noise[::-1][:edge] + "ab" * 300}
+    found = repeated_text.without_repeats(spark.createDataFrame([*rows.items()], "doc_id long, text string"))
+    found = found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == cut(rows)
+
+
 def test_a_line_in_every_text_is_not_gathered(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "ANCHOR_STRINGS", 500, raising=False)
     line, passages = words(20, 1)[:80], [words(30, k) for k in range(2, 5)]
