@@ -83,6 +83,39 @@ def running_minimum(df: DataFrame, by, order, value: str, block: Column, inclusi
     return out.withColumn(f"{value}_minimum", F.least("_in", "_carry")).drop(_BLOCK, "_in", "_carry")
 
 
+def _states(by, order, fixed: Column, flips: Column) -> dict[str, Column]:
+    """For rows that set a state (``fixed``: 0 or 1, else null) or reverse it (``flips``: 0 or 1): what the
+    rows before a row (``_before``) and upto it (``_after``) set, null if none does, and how often they
+    reverse it, given ``_turns``, the running sum of ``flips``."""
+    window = Window.partitionBy(*by).orderBy(*order)
+    known = F.when(fixed.isNotNull(), (fixed + F.col("_turns")) % 2)
+    earlier = F.last(known, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    upto = F.last(known, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turned = F.col("_turns") - flips
+    return {"_before": (earlier + turned) % 2, "_turned": turned % 2, "_after": (upto + F.col("_turns")) % 2}
+
+
+def carried_state(df: DataFrame, by, order: str, after_off: Column, after_on: Column, block: Column, name: str) -> DataFrame:
+    """Add the boolean ``name``: whether a state is on where a row begins, off before the first row of a group.
+
+    ``after_off`` and ``after_on`` tell whether it is on after a row that began with it off or on. The
+    columns ``by`` must not be null, and ``block`` must be non-decreasing in ``order``."""
+    by = list(by)
+    fixed, flips = F.when(after_off == after_on, after_off.cast("int")), (after_off & ~after_on).cast("int")
+    df = df.withColumns({_BLOCK: block, "_fixed": fixed, "_flips": flips})
+    own = [*by, _BLOCK]
+    df = df.withColumn("_turns", F.sum("_flips").over(Window.partitionBy(*own).orderBy(order)))
+    df = df.withColumns(_states(own, [order], F.col("_fixed"), F.col("_flips")))
+    last = F.max_by(F.struct(F.col("_after").alias("_fixed"), (F.col("_turns") % 2).alias("_flips")), F.col(order))
+    blocks = df.groupBy(*own).agg(last.alias("_last")).select(*own, "_last.*")
+    blocks = blocks.withColumn("_turns", F.sum("_flips").over(Window.partitionBy(*by).orderBy(_BLOCK)))
+    start = _states(by, [_BLOCK], F.col("_fixed"), F.col("_flips"))
+    starts = blocks.withColumns(start).select(*own, F.coalesce("_before", "_turned").alias("_start"))
+    joined = df.join(starts, own)
+    on = F.coalesce(F.col("_before"), (F.col("_start") + F.col("_turned")) % 2) == 1
+    return joined.withColumn(name, on).drop(_BLOCK, "_fixed", "_flips", "_turns", "_before", "_turned", "_after", "_start")
+
+
 def neighbour_values(df: DataFrame, by, order, values, block: Column, direction="previous",
                      prefix=None, among: Column | None = None) -> DataFrame:
     """Add the ``values`` of the previous (or next) row of the same group in

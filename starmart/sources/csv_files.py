@@ -3,10 +3,9 @@
 A file arrives as rows of ``(line_id, file_name, line_no, load_date, raw)``;
 line 1 is the header. Records are rebuilt with Spark expressions only:
 
-* a line starts a new record when the number of double quotes before it in
-  its file is even (a quoted field may span lines); the running quote count is
-  computed in blocks of lines, so one very large file is still spread over
-  many tasks;
+* a line starts a new record unless the lines before it in its file leave a quoted
+  field open. That is followed in blocks of lines, so one very large file is still
+  spread over many tasks;
 * the lines of each record are joined with newlines and the record is split
   into fields by a regular expression that honours quoting, commas inside
   quotes and doubled quotes;
@@ -21,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import NA_TOKENS, SOURCE_COLUMNS
-from starmart.operators.sequence import running_sums
+from starmart.operators.sequence import carried_state, running_minimum
+from starmart.session import reliable_checkpoint
 
 CHARSET = "ISO-8859-1"
 FIELDS = len(SOURCE_COLUMNS)
@@ -30,31 +30,31 @@ BLOCK_LINES = 1 << 16
 # One field of a record that has been prefixed with a comma: a comma, then
 # either a quoted field (doubled quotes inside) or an unquoted run.
 _FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# Whole fields with their commas, then a quoted field without its end.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_OPEN = rf'^(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
 
 
-def decoded_lines(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
-    """Physical lines with their text decoded (Latin-1 maps each byte to one
-    character) and the number of double quotes each holds."""
-    text = F.decode(F.col("raw"), charset)
-    return lines.select(
-        "line_id", "file_name", "line_no", "load_date", text.alias("text"),
-    ).withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a line that begins a record, or a field, ends within a quoted field. Only a quote
+    that begins a field opens one; any other, as in ``LAMP 7" TALL``, is an ordinary character."""
+    return text.rlike(_OPEN)
 
 
 def record_lines(lines: DataFrame, charset: str = CHARSET, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Data lines tagged with ``record``, the ordinal of the record they belong
-    to within their file. Empty lines outside quotes and the header belong to
-    no record."""
-    decoded = decoded_lines(lines, charset)
+    """Data lines tagged with ``record``, the number of the line that begins the record they
+    belong to. Empty lines outside quotes and the header belong to no record.
+
+    The lines are stored between the two passes, so that they are decoded once."""
+    text = F.decode(F.col("raw"), charset).alias("text")
+    decoded = lines.select("line_id", "file_name", "line_no", "load_date", text)
     block = F.floor(F.col("line_no") / F.lit(block_lines))
-    with_quotes = running_sums(decoded, ["file_name"], ["line_no"], ["quotes"], block, inclusive=False)
-    inside = (F.col("quotes_running") % 2) == 1
-    flagged = with_quotes.withColumns({
-        "continues": inside,
-        "starts": (~inside & (F.col("line_no") > 1) & (F.col("text") != "")).cast("int"),
-    }).where(F.col("continues") | (F.col("starts") == 1))
-    numbered = running_sums(flagged, ["file_name"], ["line_no"], ["starts"], block, inclusive=True)
-    return numbered.where(F.col("starts_running") > 0).withColumnRenamed("starts_running", "record")
+    after_inside = ends_inside_quotes(F.concat(F.lit('"'), F.col("text")))
+    tagged = carried_state(decoded, ["file_name"], "line_no", ends_inside_quotes(F.col("text")), after_inside, block, "continues")
+    starts = ~F.col("continues") & (F.col("line_no") > 1) & (F.col("text") != "")
+    kept = tagged.withColumn("start", F.when(starts, -F.col("line_no"))).where(F.col("continues") | starts)
+    numbered = running_minimum(reliable_checkpoint(kept), ["file_name"], ["line_no"], "start", block)
+    return numbered.where("start_minimum is not null").withColumn("record", -F.col("start_minimum")).drop("start", "start_minimum")
 
 
 def _known(value: Column) -> Column:

@@ -4,7 +4,6 @@ independent check of the Spark record parser."""
 from __future__ import annotations
 
 import csv
-import io
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -21,12 +20,13 @@ def parse_rows(rows):
     records, shapes = {}, {}
     for name, lines in files.items():
         lines.sort(key=lambda r: r["line_no"])
-        text = "\n".join(r["raw"].decode("latin-1") for r in lines)
-        reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-        next(reader, None)
-        recs = [fields for fields in reader if fields]
-        starts = _record_start_lines(lines)
-        assert len(starts) == len(recs), name
+        reader = csv.reader([r["raw"].decode("latin-1") + "\n" for r in lines], strict=False)
+        recs, starts, upto = [], [], 0
+        for fields in reader:
+            if upto and fields:
+                recs.append([*fields[:-1], fields[-1].removesuffix("\n")])
+                starts.append(lines[upto])
+            upto = reader.line_num
         long_records = sum(1 for f in recs if len(f) > 8)
         shapes[name] = dict(
             load_date=lines[0]["load_date"], records=len(recs),
@@ -44,13 +44,3 @@ def parse_rows(rows):
 
 def parse_files(path: str):
     return parse_rows(pq.read_table(path).to_pylist())
-
-
-def _record_start_lines(lines):
-    starts, quotes = [], 0
-    for r in lines:
-        text = r["raw"].decode("latin-1")
-        if r["line_no"] > 1 and quotes % 2 == 0 and text != "":
-            starts.append(r)
-        quotes += text.count('"')
-    return starts

@@ -1,6 +1,9 @@
+import csv
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.errors import MissingInputError
 from starmart.sources import csv_files
@@ -66,6 +69,26 @@ def test_made_up_files_match_python_csv(lines):
     assert {k: {c: shape_got[k][c] for c in v} for k, v in shapes.items()} == shapes
 
 
+def test_only_a_quote_that_begins_a_field_opens_quoting(spark, lines):
+    """Made-up lines with stray quotes, in random order, also across small blocks."""
+    tall = _file("d.csv", D1, [HEADER, b'1,LAMP,LAMP 7" TALL,1,1/1/2010 1:00,1,c,Spain', b"2,A,B,1,1/1/2010 1:00,1,c,Spain", b"3,A,B"], 400)
+    rng, parts = random.Random(4), [b"", b"1,A", b'1,7" LAMP,2', b'2,"two', b'end",3', b'"a ""b"" c",d', b'x"', b'"', b'""', b',"', b'a,"b"c,"""', b'5,"x,y",z"']
+    stray = [r for k in range(30) for r in _file(f"r{k}.csv", D2, [HEADER, *rng.choices(parts, k=25), b'"'], 1000 * (k + 1))]
+    rows = spark.createDataFrame(tall + stray, lines.schema)
+    assert [r["description"] for r in csv_files.csv_records(rows.where("file_name = 'd.csv'")).orderBy("line_id").collect()] == ['LAMP 7" TALL', "B", "B"]
+    starts = {}
+    for name in {r["file_name"] for r in tall + stray}:
+        own = [r for r in tall + stray if r["file_name"] == name]
+        reader, upto = csv.reader([r["raw"].decode("latin-1") + "\n" for r in own]), 0
+        for fields in reader:
+            if upto and fields:
+                starts.setdefault(name, set()).add(upto + 1)
+            upto = reader.line_num
+    for size in (4, 1 << 16):
+        found = csv_files.record_lines(rows, block_lines=size).groupBy("file_name").agg(F.collect_set("record").alias("records"))
+        assert {r["file_name"]: set(r["records"]) for r in found.collect()} == starts
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_daily_files_match_python_csv(spark, scale):
     folder = data_dir(scale)
