@@ -54,6 +54,17 @@ def land_csv_files(spark: SparkSession, source: str, path: str) -> DataFrame:
     return layers.land_bronze(csv_files.read_folder(spark, source), path)
 
 
+def csv_folder_ingest(spark: SparkSession, source: str, base: str | None = None, charset: str = "latin1") -> DataFrame:
+    """Land a folder of CSV files as bronze below ``base``, with the list of rejected files beside it;
+    the stored records, numbered from 1 in each file."""
+    base = base or scratch_path(spark, "csv_folder")
+    csv_files.rejections(csv_files.folder_records(spark, source, charset)).write.mode("overwrite").parquet(f"{base}/rejected_files")
+    layers.write_by_load_date(csv_files.read_folder(spark, source, charset), f"{base}/bronze")
+    stored = layers.read_layer(spark, f"{base}/bronze")
+    first = stored.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    return stored.join(first, "file_name").select("file_name", (F.col("line_id") - F.col("_first") + 1).alias("record_no"), *csv_files.SOURCE_COLUMNS)
+
+
 def latest_day_with_records(lines: DataFrame) -> dt.date:
     """The latest load date whose files hold at least one data record: a line after the
     header that isn't empty."""

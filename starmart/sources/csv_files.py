@@ -18,12 +18,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from starmart.errors import MissingInputError
 from starmart.functions.text import NA_TOKENS, SOURCE_COLUMNS
 from starmart.operators.sequence import carried_state, running_minimum
 from starmart.session import reliable_checkpoint
 
 CHARSET = "ISO-8859-1"
+#: Names of character sets that Spark doesn't know.
+CHARSETS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "utf8": "UTF-8"}
 FIELDS = len(SOURCE_COLUMNS)
 BLOCK_LINES = 1 << 16
 
@@ -120,7 +124,11 @@ def shape_report(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
 
 def rejected_files(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
     """Files rejected whole, with the reason."""
-    records = parsed_records(lines, charset)
+    return rejections(parsed_records(lines, charset))
+
+
+def rejections(records: DataFrame) -> DataFrame:
+    """The files of parsed records that have an over-long one, with the reason."""
     per_file = records.groupBy("file_name").agg(
         F.min("load_date").alias("load_date"),
         F.count_if(F.col("n_fields") > FIELDS).alias("long_records"),
@@ -155,21 +163,36 @@ def csv_records(lines: DataFrame, charset: str = CHARSET) -> DataFrame:
     return _accepted(parsed_records(lines, charset))
 
 
-def read_folder(spark: SparkSession, path: str, charset: str = CHARSET, load_date: Column | None = None) -> DataFrame:
-    """Text records of the CSV files under ``path``, like :func:`csv_records`.
+def folder_records(spark: SparkSession, path: str, charset: str = CHARSET, load_date: Column | None = None) -> DataFrame:
+    """Every data record of the CSV files under ``path``, none rejected, like :func:`parsed_records`.
 
     Spark's CSV reader parses each file in one task, since quoted fields may span
     lines. ``load_date`` may use ``file_name``; by default it is the year, month and day
-    (eight digits) in that name. ``line_id`` is unique and grows within a file; it is
-    numbered anew in each call, so land the records before adding further files."""
+    (eight digits) in that name. ``line_id`` is unique and grows by one within a file; it is
+    numbered anew in each call, so land the records before adding further files.
+
+    Fails if the folder is missing, and while reading if a file has bytes that ``charset``
+    cannot decode, or the replacement character that stands for such bytes."""
     schema = ", ".join(f"`{c}` string" for c in (*SOURCE_COLUMNS, "_malformed"))
     if load_date is None:
         load_date = F.try_to_timestamp(F.regexp_extract("file_name", r"\d{8}", 0), F.lit("yyyyMMdd")).cast("date")
     fields = F.when(F.col("_malformed").isNull(), F.array(*[_known(F.col(c)) for c in SOURCE_COLUMNS]))
-    records = (
+    reader = (
         spark.read.schema(schema).option("header", True).option("multiLine", True)
-        .option("encoding", charset).option("escape", '"').option("columnNameOfCorruptRecord", "_malformed").csv(path)
-        .select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
-                fields.otherwise(split_fields(F.col("_malformed"))).alias("fields"))
-    )
-    return _accepted(records.withColumns({"load_date": load_date, "n_fields": F.size("fields")}))
+        .option("encoding", CHARSETS.get(charset.lower(), charset)).option("escape", '"').option("columnNameOfCorruptRecord", "_malformed"))
+    try:
+        rows = reader.csv(path)
+    except AnalysisException as exc:
+        raise MissingInputError(f"no folder of CSV files at {path}") from exc
+    records = rows.select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
+        fields.otherwise(split_fields(F.col("_malformed"))).alias("fields"))
+    damaged = F.exists("fields", lambda f: F.coalesce(f.contains("\ufffd"), F.lit(False)))
+    failure = F.raise_error(F.concat(F.lit(f"bytes that are not {charset} in "), F.col("file_name")))
+    checked = F.when(damaged, failure.cast("array<string>")).otherwise(F.col("fields"))
+    return records.withColumns({"load_date": load_date, "fields": checked}).withColumn("n_fields", F.size("fields"))
+
+
+def read_folder(spark: SparkSession, path: str, charset: str = CHARSET, load_date: Column | None = None) -> DataFrame:
+    """Text records of the accepted CSV files under ``path``, like :func:`csv_records`."""
+    return _accepted(folder_records(spark, path, charset, load_date))

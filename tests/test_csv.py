@@ -116,6 +116,16 @@ def test_folder_of_files_gives_the_same_records(spark, workdir, scale):
     assert got == expected and got
 
 
+def test_undecodable_bytes_and_missing_folders_fail(spark, workdir):
+    with open(f"{workdir}/day-20110901.csv", "wb") as out:
+        out.write(HEADER + b"\n1,LAMP,Caf\xe9,1,12/1/2009 7:45,1,c2,EIRE\n")
+    assert csv_files.read_folder(spark, workdir, "latin1").first()["description"] == "Café"
+    with pytest.raises(Exception, match="not utf8"):
+        csv_files.read_folder(spark, workdir, "utf8").collect()
+    with pytest.raises(MissingInputError):
+        csv_files.read_folder(spark, f"{workdir}/none")
+
+
 def test_missing_source_fails(spark, workdir):
     with pytest.raises(MissingInputError):
         csv_lines(spark, workdir)
