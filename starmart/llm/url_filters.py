@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import written
 
-#: A host name has at most this many characters; longer ones match only as a whole.
-_HOST_CHARS = 253
-
 
 def host_of(url: str) -> Column:
-    """The lower-case host of a URL without port, user and final dot; null if it has none."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    """The lower-case host of a URL without port, user and final dot; null if it has none. An IPv6
+    address keeps its brackets."""
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#\s]*\]|[^/?#:\s\[]+)", 1)
     return F.nullif(F.rtrim(F.lower(host), F.lit(".")), F.lit(""))
 
 
@@ -45,8 +43,9 @@ def filtered(captures: DataFrame, changes: DataFrame, url: str = "url", fetched_
     days = written(named.select("host", F.col(fetched_on).cast("date").alias("_day")).dropna().distinct(), "host_days")
     first, last = days.agg(F.min("_day"), F.max("_day")).first()
     parts = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    domains = F.when(F.length("host") <= _HOST_CHARS, parents).otherwise(F.array("host"))
+    longest = changes.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    shortest = F.greatest(F.size(parts) - F.lit(longest - 1), F.lit(1))  # parents with more labels than any entry can't match
+    domains = F.transform(F.sequence(shortest, F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     asked = days.select("host", "_day", F.trunc("_day", "month").alias("month"), F.explode(domains).alias("domain"))
     begin = F.greatest("valid_from", F.lit(first).cast("date"))
     end = F.least(F.coalesce("valid_to", F.lit(last).cast("date")), F.lit(last).cast("date"))

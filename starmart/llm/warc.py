@@ -40,18 +40,21 @@ def write_archives(pages: DataFrame, path: str, id: str = "page_id", url: str =
                    fetched_at: str = "fetched_at", records: int = 4096) -> None:
     """Write one record per page below ``path``, at most ``records`` in a file.
 
-    Ids are unique integers. Of pages with equal payloads the one with the smallest
+    Ids are integers; rows that share one must be copies, and each gives a record. Of pages with equal payloads the one with the smallest
     id is the ``response`` and the others are ``revisit`` records of it. A null payload is
     empty; a null time is the start of 1970. Control characters and spaces in a URL
     are percent-encoded."""
     payload = F.coalesce(html, F.lit(""))
+    # A time without zone that counts from 1970 in UTC, so the session's zone changes nothing.
+    seconds = F.coalesce(F.unix_seconds(F.col(fetched_at).cast("timestamp")), F.lit(0))
+    fetched = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     rows = pages.select(
         F.col(id).cast("long").alias("id"), payload.alias("payload"), base32_digest(payload).alias("digest"),
         F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("url"),
-        F.date_format(F.coalesce(F.col(fetched_at).cast("timestamp"), F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
+        F.date_format(fetched, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
     digests = written(rows.select("id", "digest"), "payload_digests")
     shared = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = digests.join(shared.select("digest", "first"), "digest").where("id != first").select("id", F.col("first").alias("refers_to"))
+    again = digests.join(shared.select("digest", "first"), "digest").where("id != first").select("id", F.col("first").alias("refers_to")).distinct()
     rows = rows.join(written(again, "revisits"), "id", "left")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: "), F.octet_length("payload"), F.lit(_CRLF * 2))

@@ -58,3 +58,26 @@ def test_lists_count_as_of_the_fetch_day(spark):
         expected = [] if n == 9 or which > 1 else ["adult"] * listed + ["malware"] * (which == 0)
         assert (r["categories"] or []) == expected and r["blocked"] == bool(expected)
         assert r["matched_domain"] == (None if not expected else "x.bad.org" if which == 0 else "bad.org")
+
+
+def test_long_hosts_and_addresses_match_like_others(spark):
+    deep = ".".join(["label"] * 60) + ".bad.org"
+    urls = [f"http://{deep}/", "http://[2001:DB8::1]:80/a", "http://[2001:db8::2]/", "http://bad.org.example/"]
+    day = dt.date(2024, 1, 1)
+    changes = [("bad.org", "adult", day, True), ("[2001:db8::1]", "malware", day, True)]
+    found = url_filters.filtered(
+        spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_on date"),
+        spark.createDataFrame(changes, "domain string, category string, changed_on date, listed boolean")).collect()
+    assert {r["page_id"]: r["matched_domain"] for r in found} == {0: "bad.org", 1: "[2001:db8::1]", 2: None, 3: None}
+
+
+def test_dates_are_utc_and_copies_give_one_record_each(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        pages = spark.sql("SELECT page_id, 'http://a.org' AS url, 'same' AS html, timestamp_seconds(0) AS fetched_at FROM VALUES 1L, 2L, 2L AS t(page_id)")
+        found = warc.archived(pages).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted((r["page_id"], r["record_type"], r["fetched_at"]) for r in found) == [
+        (1, "response", "1970-01-01T00:00:00Z"), (2, "revisit", "1970-01-01T00:00:00Z"), (2, "revisit", "1970-01-01T00:00:00Z")]
