@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import analytics, reports
 from starmart.operators.cleaning import dedup_groups, silver_invoices, staged_lines, typed_groups
+from starmart.session import scratch_path
 from starmart.sources.tables import invoice_lines
 
 
@@ -107,3 +108,21 @@ def net_sales_after_returns(spark: SparkSession, folder: str, path: str | None =
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's class by its share of total revenue."""
     return reports.product_abc_classes(_silver(spark, folder))
+
+
+def similar_products(spark: SparkSession, folder: str, threshold: float = 0.75) -> DataFrame:
+    """Pairs of stock codes with nearly equal descriptions, which probably name one product twice."""
+    from starmart.operators import similarity
+    from starmart.operators.dimensions import first_seen_members
+    members = first_seen_members(_silver(spark, folder), "stock_code", {"Description": "description"})
+    return similarity.similar_products(members.withColumnRenamed("stock_code", "ProductID"), threshold)
+
+
+def approx_customers_by_level(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Estimated customers for any combination of month, country and product. One summary per
+    month, country and product is stored at ``path``; all levels are answered from these."""
+    from starmart.operators.summaries import customer_summaries, customers_by_level
+    path = path or scratch_path(spark, "customer_summaries")
+    summaries = customer_summaries(_silver(spark, folder))
+    summaries.write.mode("overwrite").parquet(path)
+    return customers_by_level(spark.read.schema(summaries.schema).parquet(path))

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the analytics jobs return."""
 
-from starmart.plans.warehouse_sql import SILVER_CTES
+from starmart.plans.warehouse_sql import DIM_PRODUCT_SQL, SILVER_CTES
 
 _VALUE = "CAST(quantity AS DECIMAL(18,4)) * CAST(price AS DECIMAL(18,4))"
 _NAMED = """named AS (SELECT * FROM silver WHERE customer_id IS NOT NULL
@@ -95,3 +95,17 @@ SELECT stock_code, round(revenue, 4)::DOUBLE AS revenue, rank::INT AS rank, upto
        CASE WHEN (upto - revenue)::DOUBLE / whole::DOUBLE < 0.8 THEN 'A'
             WHEN (upto - revenue)::DOUBLE / whole::DOUBLE < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM summed"""
+
+SIMILAR_PRODUCTS_SQL = f"""WITH products AS (
+  SELECT ProductID AS code, list_distinct(list_filter(string_split(lower(Description), ' '), lambda w: w <> '')) AS words
+  FROM ({DIM_PRODUCT_SQL}) WHERE ProductID IS NOT NULL AND Description IS NOT NULL),
+pairs AS (SELECT a.code AS code_a, b.code AS code_b, len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS sizes
+  FROM products a JOIN products b ON a.code < b.code AND len(a.words) > 0 AND len(b.words) > 0)
+SELECT code_a, code_b, shared / (sizes - shared) AS similarity FROM pairs WHERE shared / (sizes - shared) >= 0.75"""
+
+CUSTOMERS_BY_LEVEL_SQL = f"""WITH {SILVER_CTES},
+named AS (SELECT date_trunc('month', invoice_date)::DATE AS month, country, stock_code, customer_id FROM silver WHERE customer_id IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(stock_code) = 0 THEN 'stock_code' END) AS grouped_by,
+       month, country, stock_code, count(DISTINCT customer_id)::DOUBLE AS approx_customers
+FROM named GROUP BY CUBE (month, country, stock_code)"""
