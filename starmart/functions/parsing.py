@@ -8,6 +8,8 @@ copies them into pushed-down filters.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,27 @@ def parse_invoice_timestamp(c, layouts=LAYOUTS) -> Column:
     return iso_text.try_cast("timestamp_ntz")
 
 
+def layout_pattern(layout: str) -> tuple[str, str]:
+    """The pattern of a layout such as ``d/M/yyyy H:mm``, with its rewriting to year-month-day order.
+    A single ``d``, ``M`` or ``H`` stands for one or two digits, a repeated letter for as many."""
+    parts = re.findall(r"([dMyHms])(\1*)|([^dMyHms]+)", layout)
+    groups = [letter for letter, _, _ in parts if letter]
+    if sorted(groups) not in (sorted("dMyHm"), sorted("dMyHms")):
+        raise ValueError(f"layout {layout!r} does not name day, month, year, hour and minute once each")
+    digits = lambda more: rf"(\d{{{len(more) + 1}}})" if more else r"(\d{1,2})"
+    pattern = "".join(digits(more) if letter else re.escape(text) for letter, more, text in parts)
+    at = lambda letter: f"${groups.index(letter) + 1}"
+    seconds = f":{at('s')}" if "s" in groups else ""
+    return rf"^{pattern}\z", f"{at('y')}-{at('M')}-{at('d')} {at('H')}:{at('m')}{seconds}"
+
+
+def parse_by_layouts(c, layouts) -> Column:
+    """``layout`` and ``parsed`` of the first of ``layouts`` that fits the whole text, apart from
+    surrounding spaces, and gives a time that exists; null if none does."""
+    found = lambda layout: (F.lit(layout).alias("layout"), parse_invoice_timestamp(c, [layout_pattern(layout)]).alias("parsed"))
+    return F.coalesce(*[F.when(found(layout)[1].isNotNull(), F.struct(*found(layout))) for layout in layouts])
+
+
 def coerce_number(c) -> Column:
     """Measure text to double; unparsable, missing, NaN and infinite give null
     (``NaN`` compares above every number, so one bound check drops both)."""

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import with_numbers, with_parsed_timestamp
+from starmart.functions.parsing import parse_by_layouts, with_numbers, with_parsed_timestamp
 from starmart.functions.text import SOURCE_COLUMNS, null_na_tokens
 
 ORDER = "line_id"
@@ -29,8 +29,11 @@ SILVER_COLUMNS = ("line_id", "load_date", *SOURCE_COLUMNS)
 MEASURES = ("quantity", "price")
 
 
-def parse_dates(df: DataFrame, column: str = "invoice_date") -> DataFrame:
-    """Replace the sale-time text by its parsed ``timestamp_ntz`` (null on failure)."""
+def parse_dates(df: DataFrame, column: str = "invoice_date", layouts=None) -> DataFrame:
+    """Replace the sale-time text by its parsed ``timestamp_ntz`` (null on failure). ``layouts``
+    is an ordered list such as ``["d/M/yyyy H:mm"]`` to read times with instead of the usual ones."""
+    if layouts:
+        return df.withColumn(column, parse_by_layouts(column, layouts)["parsed"])
     return with_parsed_timestamp(df, column)
 
 
@@ -83,10 +86,10 @@ def filter_positive_measures(df: DataFrame, columns=MEASURES) -> DataFrame:
     return df.where(positive_measures(columns))
 
 
-def staged_lines(lines: DataFrame) -> DataFrame:
+def staged_lines(lines: DataFrame, layouts=None) -> DataFrame:
     """Steps 1 and 2 as flags: tokens nulled, ``invoice_date`` parsed, plus
     ``ok_date`` and ``ok_key`` telling whether steps 2 and 3 keep the row."""
-    staged = parse_dates(null_na_tokens(lines.select(*SILVER_COLUMNS)))
+    staged = parse_dates(null_na_tokens(lines.select(*SILVER_COLUMNS)), layouts=layouts)
     return staged.withColumns({
         "ok_date": F.col("invoice_date").isNotNull(),
         "ok_key": has_key("invoice"),
@@ -126,8 +129,8 @@ def typed_groups(groups: DataFrame) -> DataFrame:
     return typed.drop("_quantity", "_price").withColumn("ok_measures", positive_measures())
 
 
-def silver_invoices(lines: DataFrame, drop_missing_key: bool = True) -> DataFrame:
-    """Clean raw invoice lines (ten text columns) into silver lines."""
-    groups = dedup_groups(staged_lines(lines), drop_missing_key)
+def silver_invoices(lines: DataFrame, drop_missing_key: bool = True, layouts=None) -> DataFrame:
+    """Clean raw invoice lines (ten text columns) into silver lines; ``layouts`` as in :func:`parse_dates`."""
+    groups = dedup_groups(staged_lines(lines, layouts), drop_missing_key)
     silver = typed_groups(groups).where("ok_measures")
     return silver.select(*SILVER_COLUMNS)

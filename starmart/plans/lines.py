@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import date_parts as parts
-from starmart.functions.parsing import with_numbers, with_parsed_timestamp
+from starmart.functions.parsing import parse_by_layouts, with_numbers, with_parsed_timestamp
 from starmart.functions.text import SOURCE_COLUMNS, null_if_na
-from starmart.operators import cleaning, dimensions, quality
+from starmart.operators import cleaning, dimensions, quality, repair
 from starmart.session import scratch_path
 from starmart.sources import layers
 from starmart.sources.tables import invoice_lines
 
 LINE_COLUMNS = ("line_id", "load_date", *SOURCE_COLUMNS)
+#: Day-first layouts before month-first ones, for European deliveries.
+DAY_FIRST_LAYOUTS = ("d/M/yyyy H:mm", "d/M/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "yyyy-MM-dd HH:mm:ss")
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +126,25 @@ def rejected_rows_log(spark: SparkSession, folder: str, path: str | None = None)
     lines = invoice_lines(spark, folder)
     layers.write_by_load_date(quality.rejected_lines(lines), path, layers.load_dates(lines))
     return layers.read_layer(spark, path).select("line_id", "load_date", "reason")
+
+
+def parse_dates_by_layout(spark: SparkSession, folder: str, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
+    """Each line's sale time, read with the first of the chosen layouts that fits."""
+    read = invoice_lines(spark, folder).select("line_id", parse_by_layouts("invoice_date", layouts).alias("_read"))
+    return read.select("line_id", "_read.layout", "_read.parsed")
+
+
+def repair_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with an unreadable or mistyped time, and the time of their invoice's other lines."""
+    return repair.repaired_dates(invoice_lines(spark, folder))
+
+
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension over all years in which something was sold, so that every sale finds
+    its day; the usual calendar if nothing was."""
+    silver = cleaning.silver_invoices(invoice_lines(spark, folder))
+    first, last = silver.agg(F.min(F.year("invoice_date")), F.max(F.year("invoice_date"))).first()
+    if first is None:
+        return dimensions.dim_date(spark)
+    start = dt.date(first, 1, 1)
+    return dimensions.dim_date(spark, start, dt.date(last, 12, 31), start - dt.timedelta(days=1))

@@ -101,3 +101,17 @@ flags AS (
   FROM silver s WHERE s.load_date >= DATE '2011-01-01')
 SELECT line_id, CASE WHEN NOT has_customer THEN 'CustomerKey' ELSE 'ProductKey' END AS missing_key
 FROM flags WHERE NOT has_customer OR NOT has_product"""
+
+REPAIR_INVOICE_DATES_SQL = f"""WITH lines AS (
+  SELECT line_id, load_date, invoice, {_PARSED} AS parsed FROM invoice_lines),
+named AS (SELECT l.* FROM lines l JOIN ({NULLED_LINES_SQL}) n USING (line_id) WHERE trim(n.invoice) <> ''),
+times AS (SELECT load_date, invoice, parsed AS repaired, count(*) AS n, sum(count(*)) OVER (PARTITION BY load_date, invoice) AS readable
+  FROM named WHERE parsed IS NOT NULL GROUP BY load_date, invoice, parsed)
+SELECT line_id, parsed, repaired FROM named JOIN times USING (load_date, invoice)
+WHERE 2 * n > readable AND parsed IS DISTINCT FROM repaired"""
+
+DATE_SPINE_SQL = f"""WITH {SILVER_CTES},
+years AS (SELECT make_date(min(year(invoice_date)), 1, 1) AS first, make_date(max(year(invoice_date)), 12, 31) AS last FROM silver),
+days AS (SELECT unnest(generate_series(first - INTERVAL 1 DAY, last, INTERVAL 1 DAY))::DATE AS InvoiceDate FROM years)
+SELECT (row_number() OVER (ORDER BY InvoiceDate))::INT AS DateKey, InvoiceDate, year(InvoiceDate)::SMALLINT AS Year,
+       month(InvoiceDate)::TINYINT AS Month, day(InvoiceDate)::TINYINT AS Day FROM days"""

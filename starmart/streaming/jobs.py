@@ -121,18 +121,20 @@ def stream_daily_revenue(stream: DataFrame, out: str, checkpoint: str, max_laten
     run_to_end(stream.writeStream.foreachBatch(store), checkpoint)
 
 
-def read_daily_revenue(spark: SparkSession, out: str) -> DataFrame:
-    """Accepted revenue and lines per sale day over all stored batches."""
-    stored = spark.read.parquet(out).where(~F.col("late"))
+def _per_day(stored: DataFrame) -> DataFrame:
     return stored.groupBy("day").agg(
         amount(total("revenue")).alias("revenue"), F.sum("lines").cast("long").alias("lines")
     )
 
 
+def read_daily_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """Accepted revenue and lines per sale day over all stored batches."""
+    return _per_day(spark.read.parquet(out).where(~F.col("late")))
+
+
 def read_late_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Lines dropped for arriving too late, per sale day."""
-    stored = spark.read.parquet(out).where(F.col("late"))
-    return stored.groupBy("day").agg(F.sum("lines").cast("long").alias("late_lines"))
+    """Lines dropped for arriving too late and their revenue, per sale day."""
+    return _per_day(spark.read.parquet(out).where(F.col("late")))
 
 
 def stream_quality_counts(stream: DataFrame, out: str, checkpoint: str) -> None:

@@ -60,7 +60,7 @@ def test_daily_revenue_stream_drops_late_lines(spark, workdir, lines):
         F.to_date("invoice_date").alias("day")).agg(F.count("*").alias("n")).collect()}
     got = {r["day"]: r["lines"] for r in jobs.read_daily_revenue(spark, out).collect()}
     assert got == expected
-    late = sum(r["late_lines"] for r in jobs.read_late_lines(spark, out).collect())
+    late = sum(r["lines"] for r in jobs.read_late_lines(spark, out).collect())
     assert late == silver.where(lag > 2).count()
 
 
