@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.operators.cleaning import silver_invoices
 from starmart.operators.quality import quality_counts, rejected_lines
 from starmart.plans import lines, lines_sql, warehouse, warehouse_sql
-from starmart.sources.tables import invoice_lines
+from starmart.sources.tables import DEFAULT_SPLIT, SPLIT_BYTES, SPLIT_SETTING, invoice_lines
 from tests.compare import assert_same_rows, data_dir
 
 D = dt.date(2010, 2, 3)
@@ -108,3 +108,14 @@ def test_line_jobs_match_sql(spark, name):
 def test_keep_missing_keys_keeps_every_line(spark):
     folder = data_dir("sf0.001")
     assert lines.drop_missing_key(spark, folder, keep_missing=True).count() == invoice_lines(spark, folder).count()
+
+
+def test_tasks_read_small_parts_of_the_lines_unless_set_otherwise(spark):
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        for given, kept in ((DEFAULT_SPLIT, str(SPLIT_BYTES)), ("32m", "32m")):
+            spark.conf.set(SPLIT_SETTING, given)
+            invoice_lines(spark, data_dir("sf0.001"))
+            assert spark.conf.get(SPLIT_SETTING) == kept
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
