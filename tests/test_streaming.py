@@ -75,3 +75,11 @@ def test_bronze_stream_lands_each_file_once(spark, workdir):
     got = jobs.read_stream_bronze(spark, bronze).select("line_id", "file_name", "load_date", *jobs.SOURCE_COLUMNS)
     expected = csv_files.csv_records(src)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_all_files_of_a_delivery_are_one_batch(spark, workdir, lines):
+    lines.repartition(5, "line_id").write.parquet(f"{workdir}/in")
+    stream = jobs.arriving_files(spark, f"{workdir}/in", jobs.INVOICE_LINES_SCHEMA, files_per_trigger=None)
+    jobs.stream_quality_counts(stream, f"{workdir}/out", f"{workdir}/ckpt")
+    assert spark.read.parquet(f"{workdir}/out").select("batch_id").distinct().count() == 1
+    assert jobs.read_quality_counts(spark, f"{workdir}/out").exceptAll(quality_counts(lines)).count() == 0
