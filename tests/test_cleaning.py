@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import silver_invoices
 from starmart.operators.quality import quality_counts, rejected_lines
-from starmart.plans import lines, lines_sql, warehouse, warehouse_sql
-from starmart.sources.tables import DEFAULT_SPLIT, SPLIT_BYTES, SPLIT_SETTING, invoice_lines
+from starmart.plans import lines, lines_sql, lookups, warehouse, warehouse_sql
+from starmart.sources.tables import DEFAULT_SPLIT, SHUFFLE_SETTING, SPLIT_BYTES, SPLIT_SETTING, invoice_lines
 from tests.compare import assert_same_rows, data_dir
 
 D = dt.date(2010, 2, 3)
@@ -119,3 +119,21 @@ def test_tasks_read_small_parts_of_the_lines_unless_set_otherwise(spark):
             assert spark.conf.get(SPLIT_SETTING) == kept
     finally:
         spark.conf.set(SPLIT_SETTING, before)
+
+
+def test_shuffles_get_more_partitions_for_a_larger_table(spark):
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        spark.conf.set(SPLIT_SETTING, "4k")
+        parts = invoice_lines(spark, data_dir("sf0.001")).rdd.getNumPartitions()
+        assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert int(spark.conf.get(SHUFFLE_SETTING)) >= 2 * parts
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
+        spark.conf.unset(SHUFFLE_SETTING)
+
+
+def test_lines_read_once_are_not_kept(spark):
+    spark.catalog.clearCache()
+    for job in (lookups.date_key_lookup, lookups.unknown_member_fill):
+        assert "InMemory" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
