@@ -37,7 +37,7 @@ def is_return() -> Column:
     return F.col("invoice").startswith("C") & (F.col("quantity") < 0) & (F.col("price") > 0)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read back, so that later steps are planned on their own."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -60,21 +60,23 @@ def allocated_returns(typed: DataFrame, path: str | None = None) -> Allocation:
     lines = typed.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & (F.col("ok_measures") | is_return()))
     sold = F.when(F.col("ok_measures"), F.col("quantity")).otherwise(0.0)
     events = lines.select("line_id", *GROUP, "invoice_date", sold.alias("sold"), F.when(F.col("ok_measures"), 0.0).otherwise(-F.col("quantity")).alias("returned"))
-    events = _stored(events, f"{path}/events")
-    totals = _stored(running_sums(events, GROUP, ORDER, ["sold", "returned"], time_block()), f"{path}/totals")
+    events = stored(events, f"{path}/events")
+    # No return reaches the sales of other customers and products, which are nearly all.
+    events = events.join(events.where("returned > 0").select(*GROUP).distinct(), GROUP, "left_semi")
+    totals = stored(running_sums(events, GROUP, ORDER, ["sold", "returned"], time_block()), f"{path}/totals")
     balance = totals.where("returned > 0").withColumn("balance", F.col("sold_running") - F.col("returned_running"))
     lowest = running_minimum(balance, GROUP, ORDER, "balance", time_block(), inclusive=False)
     before = F.col("returned_running") - F.col("returned") + F.least(F.lit(0.0), F.coalesce("balance_minimum", F.lit(0.0)))
     after = F.least(F.col("_before") + F.col("returned"), F.col("sold_running"))
     returns = lowest.withColumn("_before", before).withColumn("upto", after).withColumn("took", F.col("upto") - F.col("_before"))
-    returns = _stored(returns.select("line_id", *GROUP, "returned", "upto", "took"), f"{path}/ranges")
+    returns = stored(returns.select("line_id", *GROUP, "returned", "upto", "took"), f"{path}/ranges")
     sales = _spans(totals.where("sold > 0"), "sale_line_id", "sold_running", "sold")
     takers = _spans(returns, "return_line_id", "upto", "took")
     start = F.greatest("sale_line_id_from", "return_line_id_from")
     units = F.least("sale_line_id_to", "return_line_id_to") - start
     taken = sales.join(takers, [*GROUP, "_span"]).where((units > 0) & (F.floor(start / SPAN) == F.col("_span"))).select("sale_line_id", "return_line_id", units.alias("units"))
     left = returns.select("line_id", F.col("returned").alias("units"), (F.col("returned") - F.col("took")).alias("unallocated"))
-    return Allocation(_stored(taken, f"{path}/taken"), _stored(left, f"{path}/unallocated"))
+    return Allocation(stored(taken, f"{path}/taken"), stored(left, f"{path}/unallocated"))
 
 
 def net_sales(silver: DataFrame, taken: DataFrame) -> DataFrame:

@@ -99,9 +99,11 @@ def cancellation_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_sales_after_returns(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """What each sale is still worth once returned units are taken from the customer's earlier
-    purchases, first in first out. The allocations are stored below ``path``."""
-    from starmart.operators.returns import allocated_returns, net_sales
+    purchases, first in first out. The cleaned lines and the allocations are stored below ``path``."""
+    from starmart.operators.returns import allocated_returns, net_sales, stored
+    path = path or scratch_path(spark, "returns")
     typed = typed_groups(dedup_groups(staged_lines(invoice_lines(spark, folder))))
+    typed = stored(typed.select("line_id", "invoice", "customer_id", "stock_code", "invoice_date", "quantity", "price", "ok_measures"), f"{path}/lines")
     return net_sales(typed.where("ok_measures"), allocated_returns(typed, path).taken)
 
 

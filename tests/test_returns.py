@@ -54,3 +54,11 @@ def test_returns_equal_a_plain_loop(spark, workdir, scale):
         back[sale] += units
     result = {r["line_id"]: tuple(r)[1:] for r in net_sales(typed.where("ok_measures"), found.taken).collect()}
     assert result == {i: (back[i], r["quantity"] - back[i], (r["quantity"] - back[i]) * r["price"]) for i, r in lines.items()}
+
+
+def test_only_products_that_a_customer_returned_are_put_in_order(spark, workdir):
+    at = dt.datetime(2011, 1, 1)
+    rows = [(1, "1", "1", "A", 3.0, 1.0, at, True), (2, "C1", "1", "A", -1.0, 1.0, at, False), (3, "1", "1", "B", 3.0, 1.0, at, True), (4, "1", "2", "A", 3.0, 1.0, at, True)]
+    taken = allocated_returns(spark.createDataFrame(rows, SCHEMA), workdir).taken
+    assert [tuple(r) for r in taken.collect()] == [(1, 2, 1.0)]
+    assert {r["line_id"] for r in spark.read.parquet(f"{workdir}/totals").collect()} == {1, 2}
