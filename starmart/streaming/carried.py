@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import amount, line_value, total, units
 from starmart.operators.cleaning import dedup_groups, silver_invoices, staged_lines, typed_groups
 from starmart.operators.returns import is_return
-from starmart.streaming.jobs import run_to_end, write_batch
+from starmart.streaming.jobs import for_each_batch, run_to_end, write_batch
 
 SESSION_GAP = dt.timedelta(days=7)
 RETURN_WINDOW = dt.timedelta(days=30)
@@ -64,7 +64,7 @@ def run_carried(job: CarriedJob, stream: DataFrame, out: str, checkpoint: str) -
         write_batch(job.result(spark.read.parquet(_place(out, batch_id)), True), batch_id, f"{out}/finished")
         write_batch(spark.range(1).select(F.lit(latest).cast("date").alias("through")), batch_id, f"{out}/progress")
 
-    run_to_end(stream.writeStream.foreachBatch(store), checkpoint)
+    run_to_end(for_each_batch(stream, store), checkpoint)
 
 
 def read_carried(job: CarriedJob, spark: SparkSession, out: str) -> DataFrame:

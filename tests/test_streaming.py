@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from starmart.operators.quality import quality_counts
 from starmart.operators.cleaning import keep_first, silver_invoices
 from starmart.sources import csv_files
-from starmart.sources.tables import csv_lines, invoice_lines
+from starmart.sources.tables import SHUFFLE_SETTING, SPLIT_SETTING, csv_lines, invoice_lines
 from starmart.streaming import jobs
 from tests.compare import data_dir
 
@@ -83,3 +83,20 @@ def test_all_files_of_a_delivery_are_one_batch(spark, workdir, lines):
     jobs.stream_quality_counts(stream, f"{workdir}/out", f"{workdir}/ckpt")
     assert spark.read.parquet(f"{workdir}/out").select("batch_id").distinct().count() == 1
     assert jobs.read_quality_counts(spark, f"{workdir}/out").exceptAll(quality_counts(lines)).count() == 0
+
+
+def test_shuffles_of_a_batch_get_partitions_by_its_size(spark, workdir):
+    found = []
+
+    def store(batch, batch_id):
+        found.append((batch.rdd.getNumPartitions(), int(batch.sparkSession.conf.get(SHUFFLE_SETTING))))
+
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        spark.conf.set(SPLIT_SETTING, "4k")
+        spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet").write.parquet(f"{workdir}/arrivals")
+        stream = jobs.arriving_files(spark, f"{workdir}/arrivals", jobs.INVOICE_LINES_SCHEMA, files_per_trigger=None)
+        jobs.run_to_end(jobs.for_each_batch(stream, store), f"{workdir}/checkpoint")
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
+    assert found and all(partitions >= 2 * parts > 16 for parts, partitions in found)
