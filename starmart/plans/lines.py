@@ -142,7 +142,7 @@ def repair_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar dimension over all years in which something was sold, so that every sale finds
     its day; the usual calendar if nothing was."""
-    silver = cleaning.silver_invoices(invoice_lines(spark, folder))
+    silver = cleaning.silver_invoices(invoice_lines(spark, folder), columns=["invoice_date"])
     first, last = silver.agg(F.min(F.year("invoice_date")), F.max(F.year("invoice_date"))).first()
     if first is None:
         return dimensions.dim_date(spark)

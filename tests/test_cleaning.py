@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,22 @@ def test_lines_read_once_are_not_kept(spark):
     spark.catalog.clearCache()
     for job in (lookups.date_key_lookup, lookups.unknown_member_fill):
         assert "InMemory" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("columns", [["invoice_date"], ["invoice", "quantity"], ["price", "customer_id", "country"]])
+def test_fewer_columns_give_the_same_lines(edge, columns):
+    whole = silver_invoices(edge).select("line_id", "load_date", *columns)
+    assert sorted(map(str, silver_invoices(edge, columns=columns).select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_texts_that_are_only_compared_are_not_shuffled(edge):
+    plan = silver_invoices(edge, columns=["invoice_date"])._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan.split("Aggregate [", 1)[1].split("]", 1)[0]
+    assert "_compared" in grouped and not re.search("description|country|customer_id", grouped)
+
+
+def test_moved_and_missing_texts_stay_different(spark):
+    # Made-up lines that differ only in where a text ends, or in which field is missing.
+    texts = [("ab", "c"), ("a", "bc"), ("ab", None), (None, "ab"), ("-", "c"), (None, "c"), ("1:a", "c")]
+    rows = [(i, D, "1001", code, text, "6", "12/1/2009 7:45", "2.50", "cust1", "France") for i, (code, text) in enumerate(texts)]
+    assert silver_invoices(spark.createDataFrame(rows, COLS), columns=["invoice"]).count() == len(texts)
