@@ -139,3 +139,10 @@ def test_referential_integrity_can_fail_the_load(spark):
     silver = warehouse.silver_invoices(spark, data_dir("sf0.001"))
     with pytest.raises(CheckFailedError):
         lookups.enforce_referential_integrity(silver)
+
+
+def test_dated_reports_read_only_what_they_need(spark):
+    narrow = warehouse.Warehouse.from_folder(spark, data_dir("sf0.001"), warehouse.DATED_SALES, reuse=False)
+    assert set(narrow.silver.columns) == {"line_id", "load_date", "invoice_date", "quantity", "price"}
+    plan = warehouse.top_revenue_months(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_compared" in plan
