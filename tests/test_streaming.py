@@ -100,3 +100,16 @@ def test_shuffles_of_a_batch_get_partitions_by_its_size(spark, workdir):
     finally:
         spark.conf.set(SPLIT_SETTING, before)
     assert found and all(partitions >= 2 * parts > 16 for parts, partitions in found)
+
+
+def test_daily_revenue_stream_cleans_only_the_columns_it_uses(spark, workdir, lines, monkeypatch):
+    cleaned = []
+
+    def noted(*args, **kwargs):
+        cleaned.append(silver_invoices(*args, **kwargs))
+        return cleaned[-1]
+
+    monkeypatch.setattr(jobs, "silver_invoices", noted)
+    _stage(lines, f"{workdir}/in", _days(lines)[:9])
+    jobs.stream_daily_revenue(jobs.arriving_files(spark, f"{workdir}/in", jobs.INVOICE_LINES_SCHEMA), f"{workdir}/out", f"{workdir}/ckpt")
+    assert [set(c.columns) for c in cleaned] == [{"line_id", "load_date", "invoice_date", "quantity", "price"}]
