@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.text import SOURCE_COLUMNS
 from starmart.operators import analytics, reports
 from starmart.operators.cleaning import dedup_groups, silver_invoices, staged_lines, typed_groups
 from starmart.session import scratch_path
 from starmart.sources.tables import invoice_lines
 
 
-def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_invoices(invoice_lines(spark, folder))
+def _silver(spark: SparkSession, folder: str, columns=SOURCE_COLUMNS) -> DataFrame:
+    return silver_invoices(invoice_lines(spark, folder), columns=columns)
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def basket_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Product sets on at least 2% of invoices."""
-    return analytics.frequent_itemsets(_silver(spark, folder))
+    return analytics.frequent_itemsets(_silver(spark, folder, ["invoice", "stock_code"]))
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
+import pytest
+
 from starmart.operators.cleaning import silver_invoices
-from starmart.plans import warehouse
+from starmart.operators.quality import quality_counts
+from starmart.plans import analytics, warehouse
 from starmart.sources.tables import invoice_lines
 from tests.compare import data_dir
 
@@ -24,3 +27,17 @@ def test_scan_reads_only_needed_columns(spark):
 def test_calendar_join_is_broadcast(spark):
     plan = _plan(warehouse.grouped_sum(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("job, unused", [
+    ("frequent_itemsets", {"description", "customer_id", "country"}), ])
+def test_jobs_clean_only_the_columns_they_use(spark, monkeypatch, job, unused):
+    cleaned = []
+
+    def noted(*args, **kwargs):
+        cleaned.append(silver_invoices(*args, **kwargs))
+        return cleaned[-1]
+
+    monkeypatch.setattr(analytics, "silver_invoices", noted)
+    assert getattr(analytics, job)(spark, data_dir("sf0.001")).count() > 0
+    assert len(cleaned) == 1 and not unused & set(cleaned[0].columns)
