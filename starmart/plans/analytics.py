@@ -117,7 +117,7 @@ def similar_products(spark: SparkSession, folder: str, threshold: float = 0.75)
     """Pairs of stock codes with nearly equal descriptions, which probably name one product twice."""
     from starmart.operators import similarity
     from starmart.operators.dimensions import first_seen_members
-    members = first_seen_members(_silver(spark, folder), "stock_code", {"Description": "description"})
+    members = first_seen_members(_silver(spark, folder, ["stock_code", "description"]), "stock_code", {"Description": "description"})
     return similarity.similar_products(members.withColumnRenamed("stock_code", "ProductID"), threshold)
 
 

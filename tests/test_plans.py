@@ -30,7 +30,8 @@ def test_calendar_join_is_broadcast(spark):
 
 
 @pytest.mark.parametrize("job, unused", [
-    ("frequent_itemsets", {"description", "customer_id", "country"}), ])
+    ("frequent_itemsets", {"description", "customer_id", "country"}), ("similar_products", {"invoice", "customer_id", "country"}),
+    ])
 def test_jobs_clean_only_the_columns_they_use(spark, monkeypatch, job, unused):
     cleaned = []
 
