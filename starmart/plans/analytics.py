@@ -126,6 +126,6 @@ def approx_customers_by_level(spark: SparkSession, folder: str, path: str | None
     month, country and product is stored at ``path``; all levels are answered from these."""
     from starmart.operators.summaries import customer_summaries, customers_by_level
     path = path or scratch_path(spark, "customer_summaries")
-    summaries = customer_summaries(_silver(spark, folder))
+    summaries = customer_summaries(_silver(spark, folder, ["customer_id", "invoice_date", "country", "stock_code"]))
     summaries.write.mode("overwrite").parquet(path)
     return customers_by_level(spark.read.schema(summaries.schema).parquet(path))

@@ -31,7 +31,7 @@ def test_calendar_join_is_broadcast(spark):
 
 @pytest.mark.parametrize("job, unused", [
     ("frequent_itemsets", {"description", "customer_id", "country"}), ("similar_products", {"invoice", "customer_id", "country"}),
-    ])
+    ("approx_customers_by_level", {"invoice", "description"})])
 def test_jobs_clean_only_the_columns_they_use(spark, monkeypatch, job, unused):
     cleaned = []
 
