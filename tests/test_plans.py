@@ -42,3 +42,9 @@ def test_jobs_clean_only_the_columns_they_use(spark, monkeypatch, job, unused):
     monkeypatch.setattr(analytics, "silver_invoices", noted)
     assert getattr(analytics, job)(spark, data_dir("sf0.001")).count() > 0
     assert len(cleaned) == 1 and not unused & set(cleaned[0].columns)
+
+
+def test_quality_counts_shuffle_only_the_invoice(spark):
+    plan = quality_counts(invoice_lines(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_compared" in plan and "Aggregate [load_date" in plan
+    assert not any("description" in line for line in plan.splitlines() if "Aggregate [" in line)
