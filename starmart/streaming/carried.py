@@ -53,7 +53,8 @@ def run_carried(job: CarriedJob, stream: DataFrame, out: str, checkpoint: str) -
     """Run ``job`` over everything available now; a later call resumes."""
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = job.lines(batch)
+        # A job may read them more than once.
+        new = cleaned = job.lines(batch).persist()
         through = batch.agg(F.max("load_date").alias("through"))
         if batch_id:
             new = new.unionByName(spark.read.parquet(_place(out, batch_id - 1)).where("not ended").select(*new.columns))
@@ -62,6 +63,7 @@ def run_carried(job: CarriedJob, stream: DataFrame, out: str, checkpoint: str) -
         horizon = F.date_sub(F.lit(latest).cast("date"), MAX_LATENESS_DAYS).cast("timestamp_ntz")
         job.merged(new, horizon).write.mode("overwrite").parquet(_place(out, batch_id))
         write_batch(job.result(spark.read.parquet(_place(out, batch_id)), True), batch_id, f"{out}/finished")
+        cleaned.unpersist()
         write_batch(spark.range(1).select(F.lit(latest).cast("date").alias("through")), batch_id, f"{out}/progress")
 
     run_to_end(for_each_batch(stream, store), checkpoint)
@@ -76,7 +78,7 @@ def read_carried(job: CarriedJob, spark: SparkSession, out: str) -> DataFrame:
 
 def purchases(batch: DataFrame) -> DataFrame:
     """Lines and their value per customer, time and invoice."""
-    named = on_time(silver_invoices(batch)).where(F.col("customer_id").isNotNull())
+    named = on_time(silver_invoices(batch, columns=["customer_id", "invoice", "invoice_date", "quantity", "price"])).where(F.col("customer_id").isNotNull())
     return named.groupBy("customer_id", "invoice_date", "invoice").agg(
         F.count(F.lit(1)).alias("lines"), total(line_value()).alias("value"))
 

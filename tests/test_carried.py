@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -74,3 +75,14 @@ def test_returns_equal_a_plain_loop(spark, workdir, kept):
     rows = run(spark, carried.UNEXPLAINED_RETURNS, made_up(spark), workdir)
     assert len(rows) == len(expected) and {r["line_id"]: tuple(r)[1:] for r in rows} == expected
     assert spark.read.parquet(f"{workdir}/out/finished").count() > 0
+
+
+def test_each_delivery_is_cleaned_once(spark, workdir):
+    stored = []
+
+    def merged(rows, horizon):
+        stored.append("InMemoryRelation" in rows._jdf.queryExecution().withCachedData().toString())
+        return carried.in_sessions(rows, horizon)
+
+    run(spark, replace(carried.CUSTOMER_SESSIONS, merged=merged), made_up(spark), workdir)
+    assert len(stored) == 4 and all(stored)
