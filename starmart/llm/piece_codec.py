@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of a text column.
 
 Encoding finds the best path of pieces through each distinct marked word with a
-Viterbi search. The distinct words of a batch are sorted, which lists them in
+Viterbi search, for short words all at once. The other distinct
+words of a batch are sorted, which lists them in
 the order of a depth-first walk over their trie: a word keeps the forward states
 of the prefix that it shares with the word before it and computes only the rest.
 
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from starmart.llm.pieces import Vocabulary, marked_words
 from starmart.llm.remembered import Remembered, parts
+from starmart.llm.word_paths import WordPaths
 
 #: Pairs of pieces that a Python process remembers.
 REMEMBERED_PAIRS = 400_000
@@ -43,6 +45,7 @@ class WordEncoder:
         self.begins.update(vocabulary.scores)
         self.lowest = min(vocabulary.scores.values(), default=0.0) - 10.0
         self.followers: dict[tuple[str, str], bool] = {}
+        self.paths = WordPaths(vocabulary.scores, self.ids, self.stay_apart if vocabulary.merges else None)
         self.words = Remembered(self._encoded, len, limit=40_000_000)
 
     def merged(self, text: str) -> list[str]:
@@ -59,9 +62,13 @@ class WordEncoder:
         """Whether merging leaves these two pieces as they are."""
         if len(self.followers) >= REMEMBERED_PAIRS:
             self.followers.clear()
-        known = self.followers[intern(left), intern(right)] = self.merged(left + right) == [left, right]
+        known = self.followers[intern(left), intern(right)] = self.stay_apart(left, right)
         return known
 
+    def stay_apart(self, left: str, right: str) -> bool:
+        """What ``may_follow`` remembers."""
+        return left + right not in self.vocabulary.scores and self.merged(left + right) == [left, right]
+
     def ids(self, piece: str) -> list[int]:
         v = self.vocabulary
         if piece in v.ids:
@@ -116,8 +123,9 @@ class WordEncoder:
         return [None if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in rows]
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        found = dict(self.encode(words))
-        return [np.array(found[w], np.int32).tobytes() for w in words]
+        found = self.paths.encode(words)
+        others = dict(self.encode(w for w, ids in zip(words, found) if ids is None))
+        return [np.array(others[w], np.int32).tobytes() if ids is None else ids for w, ids in zip(words, found)]
 
 
 @lru_cache(maxsize=2)

@@ -3,14 +3,16 @@
 import os
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from starmart.llm import alignment, byte_level, token_files, wavelet
-from starmart.llm.pieces import read_model
+from starmart.llm import alignment, byte_level, token_files, wavelet, word_paths
+from starmart.llm.piece_codec import WordEncoder
+from starmart.llm.pieces import Vocabulary, marked_words, read_model
 from starmart.llm.remembered import Remembered
 from starmart.llm.tables import written
 from starmart.sources.tables import read_table
@@ -135,3 +137,18 @@ def test_memory_is_bounded_by_bytes():
     for i in range(50):
         known = memory.of([[f"{i}" + "a" * 3000, "b"]])
         assert known["b"] == "bb" and sum(map(len, known)) <= 20_000
+
+
+@pytest.mark.parametrize("merges", [True, False])
+def test_words_searched_together_get_the_ids_of_a_search_for_each(monkeypatch, merges):
+    monkeypatch.setattr(word_paths, "REMEMBERED_PAIRS", 500)
+    vocabulary = replace(Vocabulary.of(read_model(tokenizer_file("piece_bpe_32k.model"))), merges=merges)
+    rng = np.random.default_rng(5)
+    parts = [*rng.choice(list(vocabulary.scores), 300), *"aeé\n\t漢字ا🙂𐍈'.,0Ж"]
+    words = sorted({w for _ in range(3000) for w in marked_words("".join(rng.choice(parts, rng.integers(1, 9))))})
+    encoder = WordEncoder(vocabulary)
+    each = dict(encoder.encode(words))
+    for some in (words[::2], words[1::2], words):
+        found = encoder.paths.encode(some)
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [each[w] for w in some]
+    assert encoder.paths.encode(["", "▁" * 101]) == [None, None] and encoder.paths.encode([]) == []
